@@ -12,9 +12,15 @@ Run one from the command line::
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
+import logging
 import sys
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from pitwall.operators.rewrite import write_table
 from pitwall.plans import aggregates as agg
@@ -22,9 +28,19 @@ from pitwall.plans import dimensions as dims
 from pitwall.plans import facts
 from pitwall.plans import metrics
 from pitwall.plans import quality
+from pitwall.plans import manifest
+from pitwall.plans import sessions as sess
 from pitwall.plans import staging as stg
+from pitwall.plans import freshness
+from pitwall import schemas
+from pitwall.schemas import INGEST_OBJECTS, LATEST_OBJECTS, required_columns
+from pitwall.sources import export
+from pitwall.sources import landing
+from pitwall.sources.seeds import read_team_colors, team_colour_lookup
 from pitwall.session import join_path, new_folder, use_utc
-from pitwall.sources.feeds import Feeds
+from pitwall.sources.feeds import Feeds, required_null_report, write_feed
+
+log = logging.getLogger(__name__)
 
 
 def _feeds(spark: SparkSession, root: str) -> Feeds:
@@ -298,6 +314,328 @@ def build_quality_report(spark, root):
     return quality.quality_report(check_models(_feeds(spark, root)))
 
 
+# Calendar and dispatch ---------------------------------------------------------
+
+def latest_start(f: Feeds):
+    """The newest session start in the feed, as a scalar subquery."""
+    return f.sessions.select(F.max("date_start")).scalar()
+
+
+def default_as_of(f: Feeds):
+    """One hour after the newest session start: the moment a live run sees."""
+    return latest_start(f) + F.make_dt_interval(F.lit(0), F.lit(1))
+
+
+def build_recent_sessions(spark, root, as_of=None, hours=sess.EXPORT_LOOKBACK_HOURS):
+    f = _feeds(spark, root)
+    return sess.recent_sessions(f.sessions, as_of if as_of is not None
+                                else default_as_of(f), hours)
+
+
+def build_sessions_on_day(spark, root, day=None):
+    f = _feeds(spark, root)
+    return sess.sessions_on_day(f.sessions, day if day is not None else latest_start(f))
+
+
+def build_session_phase(spark, root, as_of=None):
+    f = _feeds(spark, root)
+    return sess.session_phase(f.sessions, as_of if as_of is not None
+                              else default_as_of(f))
+
+
+def build_dispatch_session_actions(spark, root, as_of=None, calendar=None):
+    """Decisions for one moment; an empty sessions feed is bootstrapped first
+    from ``calendar`` = (calendar payloads, timetable payloads, target path)."""
+    f = _feeds(spark, root)
+    sessions = f.sessions
+    if calendar is not None:
+        payloads, timetables, target = calendar
+        written = bootstrap_sessions(sessions, payloads, timetables, target)
+        if written is not None:
+            sessions = written
+    return sess.dispatch_actions(sessions, as_of if as_of is not None
+                                 else default_as_of(f))
+
+
+def bootstrap_sessions(existing: DataFrame, calendar: DataFrame,
+                       timetables: DataFrame, target: str) -> DataFrame | None:
+    """Append flattened calendar rows to ``target`` only when ``existing`` is
+    empty; return what was written, or None when nothing was."""
+    if not existing.isEmpty():
+        return None
+    rows = sess.flatten_timetable(calendar, timetables)
+    rows.write.mode("append").parquet(target)
+    return existing.sparkSession.read.parquet(target)
+
+
+# Freshness -------------------------------------------------------------------
+
+FRESHNESS_COLUMNS = {
+    "raw_car_data": "date", "raw_position": "date", "raw_weather": "date",
+    "raw_pit": "date", "raw_race_control": "date", "raw_laps": "date_start",
+    "raw_sessions": "date_start", "raw_meetings": "date_start",
+    "ingest_objects": "logged_at",
+}
+
+
+def build_source_freshness(spark, root, as_of=None):
+    """Newest event per feed, its age in hours and a pass/warn/error status."""
+    f = _feeds(spark, root)
+    tables = {name: (f.ingest_objects() if name == "ingest_objects"
+                     else getattr(f, name[len("raw_"):]))
+              for name in FRESHNESS_COLUMNS}
+    when = as_of if as_of is not None else (
+        f.ingest_objects().select(F.max("logged_at")).scalar())
+    return freshness.source_freshness(tables, FRESHNESS_COLUMNS, when)
+
+
+# Feeds, seeds and landing ----------------------------------------------------------
+
+def build_read_feed_typed(spark, root):
+    """raw_laps with its fixed schema; NULLs in required columns are logged."""
+    laps = _feeds(spark, root).laps
+    report = required_null_report(laps, "laps").collect()
+    for row in report:
+        log.warning("raw_laps.%s holds %d NULL rows", row["column_name"],
+                    row["null_rows"])
+    return laps
+
+
+def build_write_feed_partitioned(spark, root, table=None):
+    """Append raw_position to a day-partitioned feed table; return it read back."""
+    path = table or new_folder(spark, "feed-position")
+    write_feed(_feeds(spark, root).position, path)
+    return spark.read.parquet(path)
+
+
+def build_load_team_colors(spark, root):
+    """The seed, applied to every team of the roster."""
+    return team_colour_lookup(dims.dim_teams(_feeds(spark, root).drivers),
+                              read_team_colors(spark))
+
+
+def current_session_slices(f: Feeds) -> DataFrame:
+    """Each session's (year, session_type) from its current row."""
+    return facts.session_rows(f.sessions).select(
+        "session_key", F.col("season_year").alias("slice_year"),
+        F.col("session_type").alias("slice_session"))
+
+
+def build_land_raw_slices(spark, root, out_root=None, source="live_timing",
+                          run_id=None):
+    """Land all raw_laps rows in (year, session type) slices of one run."""
+    f = _feeds(spark, root)
+    batch = (f.laps.join(current_session_slices(f), "session_key")
+             .where(F.col("slice_year").isNotNull()))
+    return landing.land_slices(batch, {"year": "slice_year", "session": "slice_session"},
+                               out_root or new_folder(spark, "landing"), source,
+                               "laps", run_id or new_run_id())
+
+
+def new_run_id() -> str:
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%SZ")
+
+
+def build_log_ingest_runs(spark, root, log_path=None):
+    """Append one run-log row per (run, source) of the object log."""
+    runs = manifest.log_ingest_runs(_feeds(spark, root).ingest_objects())
+    runs.write.mode("append").parquet(log_path or new_folder(spark, "ingest-runs"))
+    return runs
+
+
+def build_log_ingest_objects(spark, root, out_root=None, source="live_timing",
+                             run_id=None, log_path=None):
+    """Land raw_laps slices, then append one object-log row per slice."""
+    run_id = run_id or new_run_id()
+    slices = build_land_raw_slices(spark, root, out_root, source, run_id)
+    rows = manifest.object_log_rows(slices, run_id, source)
+    path = log_path or new_folder(spark, "ingest-objects")
+    rows.write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
+def build_upsert_latest_objects(spark, root, pointer_root=None):
+    """Apply every successful landing to an empty pointer table."""
+    updates = _feeds(spark, root).ingest_objects()
+    base = pointer_root or new_folder(spark, "latest-objects")
+    return write_pointer_snapshot(manifest.upsert_latest_objects(
+        read_pointer(spark, base), updates), base)
+
+
+def read_pointer(spark, base: str) -> DataFrame | None:
+    """The newest snapshot of a pointer table, or None before the first."""
+    try:
+        snaps = spark.read.parquet(base)
+    except AnalysisException:
+        return None
+    newest = snaps.select(F.max("snapshot")).scalar()
+    return snaps.where(F.col("snapshot") == newest).drop("snapshot")
+
+
+def write_pointer_snapshot(pointer: DataFrame, base: str) -> DataFrame:
+    """Write the pointer as a new snapshot folder; older ones stay readable."""
+    spark = pointer.sparkSession
+    snap = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
+    path = f"{base.rstrip('/')}/snapshot={snap}"
+    pointer.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(LATEST_OBJECTS).parquet(path)
+
+
+def build_read_current_objects(spark, root):
+    objects = _feeds(spark, root).ingest_objects()
+    return manifest.read_current_objects(objects,
+                                         manifest.upsert_latest_objects(None, objects))
+
+
+# Export ----------------------------------------------------------------------
+
+def build_export_recent_sessions(spark, root, out_root=None, as_of=None,
+                                 hours=sess.EXPORT_LOOKBACK_HOURS):
+    """Export raw rows of sessions that started in the lookback window."""
+    f = _feeds(spark, root)
+    recent = sess.recent_sessions(f.sessions, as_of if as_of is not None
+                                  else default_as_of(f), hours)
+    selected, skipped = export.selected_sessions(recent)
+    export.report_skipped(skipped)
+    out = out_root or new_folder(spark, "export")
+    feeds = {name: getattr(f, name) for name in
+             export.SESSION_COLLECTIONS + export.MEETING_COLLECTIONS}
+    per_session = export.export_sessions(feeds, selected, out)
+    per_meeting = export.export_meetings(feeds, selected, out)
+    return per_session.unionByName(per_meeting)
+
+
+# Validated ingest ------------------------------------------------------------
+
+def ingest_feed_batch(batch: DataFrame, root: str, source: str, dataset: str,
+                      year: int, round_: int | None, session_type: str | None,
+                      run_id: str, required: list[str] | None) -> DataFrame:
+    """Check a batch's contract, land or quarantine it, log the run and the
+    object, and move the latest-object pointer on success.
+
+    Manifest tables live under ``<root>/manifest``: ``ingest_runs`` and
+    ``ingest_objects`` are appended to, ``latest_objects`` gets a new
+    snapshot. Returns the object-log row of this batch.
+    """
+    spark = batch.sparkSession
+    errors = landing.contract_errors(batch.columns, required)
+    if errors:
+        status = "quarantined"
+        uri = landing.slice_path(root, source, dataset, year, round_, None, run_id,
+                                 quarantine=True) + "/error.json"
+        landing.quarantine_batch(spark, errors, source, dataset, uri)
+        rows = batch.count()
+        message = "; ".join(errors)
+    else:
+        status = "success"
+        uri = landing.slice_path(root, source, dataset, year, round_, session_type,
+                                 run_id)
+        rows = landing.land_parquet(batch, uri)
+        message = None
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    obj = spark.createDataFrame(
+        [(run_id, source, dataset, year, round_, session_type, status, rows, uri,
+          hashlib.md5(uri.encode()).hexdigest(), manifest.SCHEMA_VERSION, message,
+          now)], INGEST_OBJECTS)
+    mroot = f"{root.rstrip('/')}/manifest"
+    obj.write.mode("append").parquet(f"{mroot}/ingest_objects")
+    manifest.log_ingest_runs(obj).write.mode("append").parquet(f"{mroot}/ingest_runs")
+    if status == "success":
+        pointer_base = f"{mroot}/latest_objects"
+        write_pointer_snapshot(manifest.upsert_latest_objects(
+            read_pointer(spark, pointer_base), obj), pointer_base)
+    return obj
+
+
+def contract_violations(batches: dict[str, tuple[str, list[str]]]) -> list[tuple]:
+    """(dataset, status, errors) per batch from its (feed, column names)."""
+    out = []
+    for dataset, (feed, columns) in batches.items():
+        errors = landing.contract_errors(columns, required_columns(feed))
+        out.append((dataset, "quarantined" if errors else "accepted", errors))
+    return out
+
+
+# Full rebuild ----------------------------------------------------------------
+
+MARTS = ["dim_drivers", "dim_teams", "dim_constructors", "dim_circuits",
+         "fct_race_results", "fct_qualifying", "fct_lap_analysis", "fct_pitstops",
+         "agg_season_standings", "agg_team_standings", "agg_career_stats",
+         "agg_era_comparison", "agg_head_to_head", "agg_tyre_strategy"]
+
+
+class QualityCheckFailed(RuntimeError):
+    """Raised after a rebuild whose declared checks found violations."""
+
+    def __init__(self, report: DataFrame, failing: int):
+        super().__init__(f"{failing} declared data checks failed")
+        self.report = report
+
+
+def rebuild_marts(spark, root, warehouse=None, fail_on_check=True,
+                  threads: int = 4) -> DataFrame:
+    """Stage every feed, rewrite the fourteen marts, then run every check.
+
+    Staged feeds are published as temporary views ``stg_<feed>``. Dimensions
+    and facts are written first, several at a time (Spark runs the jobs
+    concurrently); aggregates then read the written facts. Checks run after
+    the tables are replaced, so the tables stay written when a check fails.
+    """
+    f = _feeds(spark, root)
+    base = warehouse or new_folder(spark, "warehouse")
+    for name in schemas.RAW_TABLES:
+        stg.STAGERS[name](getattr(f, name)).createOrReplaceTempView(f"stg_{name}")
+    first = {
+        "dim_drivers": dims.dim_drivers(f.drivers),
+        "dim_teams": dims.dim_teams(f.drivers),
+        "dim_constructors": dims.dim_constructors(f.drivers),
+        "dim_circuits": dims.dim_circuits(f.sessions, f.meetings),
+        "fct_race_results": race_results(f),
+        "fct_qualifying": qualifying_results(f),
+        "fct_lap_analysis": lap_analysis(f),
+        "fct_pitstops": pitstops(f),
+    }
+    counts = _write_all(first, base, threads)
+    read = {n: spark.read.parquet(join_path(base, n)) for n in first}
+    second = {
+        "agg_season_standings": agg.agg_season_standings(read["fct_race_results"]),
+        "agg_team_standings": agg.agg_team_standings(read["fct_race_results"]),
+        "agg_career_stats": agg.agg_career_stats(read["fct_race_results"],
+                                                 read["fct_qualifying"]),
+        "agg_era_comparison": agg.agg_era_comparison(read["fct_race_results"]),
+        "agg_head_to_head": agg.agg_head_to_head(read["fct_race_results"]),
+        "agg_tyre_strategy": agg.agg_tyre_strategy(read["fct_lap_analysis"]),
+    }
+    counts.update(_write_all(second, base, threads))
+
+    models = {f"stage_{n}": spark.table(f"stg_{n}") for n in schemas.RAW_TABLES}
+    models.update(read)
+    models["agg_season_standings"] = spark.read.parquet(
+        join_path(base, "agg_season_standings"))
+    report_path = join_path(base, "quality_report")
+    write_table(quality.quality_report(models), report_path, count_rows=False)
+    report = spark.read.parquet(report_path)
+    failing = report.where(F.col("failures") > 0).count()
+    if failing:
+        log.error("%d declared data checks failed; see %s", failing, report_path)
+        if fail_on_check:
+            raise QualityCheckFailed(report, failing)
+    rows = [(name, counts[name]) for name in MARTS]
+    return spark.createDataFrame(rows, "mart string, rows bigint")
+
+
+def _write_all(tables: dict[str, DataFrame], base: str, threads: int) -> dict[str, int]:
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        futures = {name: pool.submit(write_table, df, join_path(base, name))
+                   for name, df in tables.items()}
+        return {name: fut.result() for name, fut in futures.items()}
+
+
+def build_rebuild_marts(spark, root, warehouse=None):
+    """The rebuild as a query: check failures are logged, not raised."""
+    return rebuild_marts(spark, root, warehouse, fail_on_check=False)
+
+
 def main(argv: list[str]) -> int:
     """``python -m pitwall.jobs NAME RAW_ROOT [WAREHOUSE]``: run one job."""
     from pitwall.session import build_session
