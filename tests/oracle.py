@@ -29,7 +29,7 @@ def _norm_value(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
@@ -45,10 +45,18 @@ def _norm_value(v):
     return v
 
 
+def _sort_key(v):
+    if v is None:
+        return (1, "")
+    if isinstance(v, (int, float)) and not isinstance(v, bool):
+        return (0, f"{float(v):.6e}")
+    return (0, str(v))
+
+
 def _rows(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
     df = df[columns].astype(object).where(df[columns].notna(), None)
     rows = [tuple(_norm_value(v) for v in r) for r in df.itertuples(index=False)]
-    return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(rows, key=lambda r: tuple(_sort_key(x) for x in r))
 
 
 def spark_rows(df) -> pd.DataFrame:
@@ -63,4 +71,18 @@ def assert_same(spark_df, sql: str, root: str) -> None:
     g, w = _rows(got, list(got.columns)), _rows(want, list(want.columns))
     assert len(g) == len(w), f"{len(g)} rows from Spark, {len(w)} from the oracle"
     for a, b in zip(g, w):
-        assert a == b, f"\nspark:  {a}\noracle: {b}"
+        assert _same_row(a, b), f"\nspark:  {a}\noracle: {b}"
+
+
+def _same_row(a: tuple, b: tuple) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        numeric = (isinstance(x, (int, float)) and not isinstance(x, bool)
+                   and isinstance(y, (int, float)) and not isinstance(y, bool))
+        if numeric:
+            if not math.isclose(float(x), float(y), rel_tol=1e-9, abs_tol=1e-9):
+                return False
+        elif x != y:
+            return False
+    return True
