@@ -425,8 +425,10 @@ def build_land_raw_slices(spark, root, out_root=None, source="live_timing",
                           run_id=None):
     """Land all raw_laps rows in (year, session type) slices of one run."""
     f = _feeds(spark, root)
-    batch = (f.laps.join(current_session_slices(f), "session_key")
-             .where(F.col("slice_year").isNotNull()))
+    laps = f.laps
+    batch = (laps.join(current_session_slices(f), "session_key")
+             .where(F.col("slice_year").isNotNull())
+             .select(*laps.columns, "slice_year", "slice_session"))
     return landing.land_slices(batch, {"year": "slice_year", "session": "slice_session"},
                                out_root or new_folder(spark, "landing"), source,
                                "laps", run_id or new_run_id())
