@@ -2,18 +2,17 @@
 result is a pass; :func:`quality_report` counts failures for every declared
 check in one table.
 
-Per model, all NULL and accepted-value counts come from a single aggregate
-pass; each unique column costs one grouped aggregate with map-side partial
-counts.
+For the report, each model is evaluated once: one grouped aggregate on its
+unique column (map-side partial counts) carries its NULL and accepted-value
+counts too, and a small global aggregate turns the groups into failures.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Columns declared unique, per model.
 UNIQUE_COLUMNS: list[tuple[str, str]] = [
@@ -206,34 +205,52 @@ def check_relationships(models: Mapping[str, DataFrame]) -> DataFrame:
     ])
 
 
-REPORT_SCHEMA = T.StructType([
-    T.StructField("model", T.StringType()),
-    T.StructField("check_name", T.StringType()),
-    T.StructField("column_name", T.StringType()),
-])
-
-
-def declared_checks(spark: SparkSession) -> DataFrame:
-    """The list of declared checks as a small table."""
-    rows = ([(m, "unique", c) for m, c in UNIQUE_COLUMNS]
-            + [(m, "not_null", c) for m, c in NOT_NULL_COLUMNS]
-            + [(m, "accepted_values", c) for m, c, _ in ACCEPTED_VALUES]
-            + [(m, name, None) for name, m in MODEL_CHECKS])
-    return spark.createDataFrame(rows, REPORT_SCHEMA)
+def model_check_counts(model: str, df: DataFrame) -> DataFrame:
+    """Unique, not-null and accepted-value failures of one model in one pass.
+
+    With a unique column the rows are grouped by it once (map-side partial
+    counts); each group carries its NULL and outside-the-set counts for the
+    other declared columns, and one small global aggregate then yields every
+    failure count. Rows are (model, check_name, column_name, failures).
+    """
+    unique = [c for m, c in UNIQUE_COLUMNS if m == model]
+    nulls = [c for m, c in NOT_NULL_COLUMNS if m == model]
+    accepted = [(c, v) for m, c, v in ACCEPTED_VALUES if m == model]
+    partial = ([F.count_if(F.col(c).isNull()).alias(f"n_{c}") for c in nulls]
+               + [F.count_if(F.col(c).isNotNull() & ~F.col(c).isin(v)).alias(f"a_{c}")
+                  for c, v in accepted])
+    rows = []
+    if unique:
+        key = unique[0]
+        groups = df.groupBy(F.col(key).alias("__k")).agg(
+            F.count(F.lit(1)).alias("__n"), *partial)
+        totals = groups.agg(
+            F.count_if(F.col("__k").isNotNull() & (F.col("__n") > 1)).alias(f"u_{key}"),
+            *[F.sum(f"n_{c}").alias(f"n_{c}") for c in nulls],
+            *[F.sum(f"a_{c}").alias(f"a_{c}") for c, _ in accepted])
+    else:
+        totals = df.agg(*partial)
+    for c in unique:
+        rows.append(("unique", c, f"u_{c}"))
+    for c in nulls:
+        rows.append(("not_null", c, f"n_{c}"))
+    for c, _ in accepted:
+        rows.append(("accepted_values", c, f"a_{c}"))
+    return totals.select(F.explode(F.array(*[
+        F.struct(F.lit(model).alias("model"), F.lit(check).alias("check_name"),
+                 F.lit(col).alias("column_name"),
+                 F.coalesce(F.col(metric), F.lit(0)).cast("bigint").alias("failures"))
+        for check, col, metric in rows])).alias("r")).select("r.*")
 
 
 def quality_report(models: Mapping[str, DataFrame]) -> DataFrame:
     """Every declared check with its failure count; the run passes when all
-    counts are 0."""
-    spark = next(iter(models.values())).sparkSession
-    unique = (check_unique_keys(models).groupBy("model", "column_name")
-              .agg(F.count(F.lit(1)).alias("failures"))
-              .withColumn("check_name", F.lit("unique")))
-    nulls = (null_counts(models).withColumnRenamed("null_rows", "failures")
-             .withColumn("check_name", F.lit("not_null")))
-    accepted = (check_accepted(models).groupBy("model", "column_name")
-                .agg(F.sum("rows").alias("failures"))
-                .withColumn("check_name", F.lit("accepted_values")))
+    counts are 0. Each model is evaluated once for its column checks."""
+    declared_models = sorted({m for m, _ in UNIQUE_COLUMNS}
+                             | {m for m, _ in NOT_NULL_COLUMNS}
+                             | {m for m, _, _ in ACCEPTED_VALUES})
+    column_checks = _union([model_check_counts(m, models[m])
+                            for m in declared_models if m in models])
     whole = _union([
         _named(check_lap_times_positive(models["stage_laps"]).agg(
             F.count(F.lit(1)).alias("failures")),
@@ -245,14 +262,6 @@ def quality_report(models: Mapping[str, DataFrame]) -> DataFrame:
         _named(check_points_non_negative(models["agg_season_standings"]).agg(
             F.count(F.lit(1)).alias("failures")),
             model="agg_season_standings", check_name="points_non_negative"),
-    ]).withColumn("column_name", F.lit(None).cast("string"))
-    found = _union([unique, nulls, accepted, whole]).select(
-        "model", "check_name", "column_name", F.col("failures").cast("bigint"))
-    declared = declared_checks(spark)
-    joined = declared.join(
-        found, [declared.model == found.model,
-                declared.check_name == found.check_name,
-                declared.column_name.eqNullSafe(found.column_name)], "left")
-    return joined.select(declared.model, declared.check_name, declared.column_name,
-                         F.coalesce(found.failures, F.lit(0)).cast("bigint")
-                         .alias("failures"))
+    ]).select("model", "check_name", F.lit(None).cast("string").alias("column_name"),
+              F.col("failures").cast("bigint"))
+    return column_checks.unionByName(whole)
