@@ -8,7 +8,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.operators.latest import top_per_group
 from pitwall.plans.aggregates import PAIR_KEYS, teammate_pairs
 from pitwall.plans.facts import session_rows
 from pitwall.plans.staging import stg_laps, stg_pit, stg_race_control
@@ -237,9 +236,11 @@ def flag_accurate_laps(raw_laps: DataFrame, raw_pit: DataFrame,
 
 
 # Finishing status categories and the codes that map to each. Matching
-# ignores case and surrounding spaces; anything else is 'Other'.
+# ignores case and surrounding spaces; a classified finisher laps down
+# ('+1 Lap', '+2 Laps', ...) counts as Finished; anything else is 'Other'.
+LAPPED_PATTERN = r"^\+[0-9]+ laps?$"
 STATUS_CATEGORIES = {
-    "Finished": ["finished", "+1 lap", "+2 laps", "+3 laps", "lapped"],
+    "Finished": ["finished"],
     "DNF": ["dnf", "retired", "accident", "collision", "engine", "gearbox",
             "hydraulics", "brakes", "spun off", "mechanical"],
     "DNS": ["dns", "did not start", "withdrew"],
@@ -254,16 +255,7 @@ def normalize_status(results: DataFrame, status_col: str = "status") -> DataFram
     inside whole-stage code generation rather than a join.
     """
     code = F.lower(F.trim(F.col(status_col)))
-    expr = None
+    expr = F.when(code.rlike(LAPPED_PATTERN), F.lit("Finished"))
     for category, codes in STATUS_CATEGORIES.items():
-        cond = code.isin(codes)
-        expr = F.when(cond, F.lit(category)) if expr is None else expr.when(
-            cond, F.lit(category))
+        expr = expr.when(code.isin(codes), F.lit(category))
     return results.withColumn("status_category", expr.otherwise(F.lit("Other")))
-
-
-def latest_qualifying_session(qualifying: DataFrame) -> DataFrame:
-    """Newest session per meeting typed exactly 'Qualifying'."""
-    q = qualifying.where(F.col("session_type") == "Qualifying")
-    return top_per_group(q.select("meeting_key", "session_key").distinct(),
-                         ["meeting_key"], ["session_key"])
