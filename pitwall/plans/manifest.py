@@ -22,20 +22,22 @@ def log_ingest_runs(objects: DataFrame) -> DataFrame:
 
     Start and end both take the logging moment (the latest ``logged_at``).
     The run failed if any object errored, was partial if any was
-    quarantined, and succeeded otherwise; its error message joins the
-    distinct messages of its objects.
+    quarantined, and succeeded otherwise; its error message is the latest
+    one logged. Every measure is a plain aggregate with map-side partial
+    results, so a run that logged a huge number of objects stays cheap.
     """
-    statuses = F.collect_set("status")
-    status = (F.when(F.array_contains(statuses, "error"), F.lit("failed"))
-              .when(F.array_contains(statuses, "quarantined"), F.lit("partial"))
+    errored = F.count_if(F.col("status") == "error")
+    quarantined = F.count_if(F.col("status") == "quarantined")
+    status = (F.when(errored > 0, F.lit("failed"))
+              .when(quarantined > 0, F.lit("partial"))
               .otherwise(F.lit("success")))
-    messages = F.array_sort(F.collect_set("error_message"))
+    message = F.max_by("error_message",
+                       F.when(F.col("error_message").isNotNull(), F.col("logged_at")))
     return (objects.groupBy("run_id", "source")
             .agg(F.max("logged_at").alias("logged"),
                  F.count_distinct("dataset").alias("datasets_processed"),
                  status.alias("status"),
-                 F.when(F.size(messages) > 0, F.array_join(messages, "; "))
-                 .alias("error_message"))
+                 message.alias("error_message"))
             .select("run_id", "source", F.col("logged").alias("start_time"),
                     F.col("logged").alias("end_time"), "status",
                     "datasets_processed", "error_message"))
