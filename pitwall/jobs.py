@@ -22,23 +22,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from pitwall import schemas
 from pitwall.operators.rewrite import write_table
 from pitwall.plans import aggregates as agg
 from pitwall.plans import dimensions as dims
-from pitwall.plans import facts
-from pitwall.plans import metrics
-from pitwall.plans import quality
-from pitwall.plans import manifest
+from pitwall.plans import facts, freshness, manifest, metrics, quality
 from pitwall.plans import sessions as sess
 from pitwall.plans import staging as stg
-from pitwall.plans import freshness
-from pitwall import schemas
 from pitwall.schemas import INGEST_OBJECTS, LATEST_OBJECTS, required_columns
-from pitwall.sources import export
-from pitwall.sources import landing
-from pitwall.sources.seeds import read_team_colors, team_colour_lookup
 from pitwall.session import join_path, new_folder, use_utc
+from pitwall.sources import export, landing
 from pitwall.sources.feeds import Feeds, required_null_report, write_feed
+from pitwall.sources.seeds import read_team_colors, team_colour_lookup
 
 log = logging.getLogger(__name__)
 
@@ -240,6 +235,12 @@ def build_flag_accurate_laps(spark, root):
     return metrics.flag_accurate_laps(f.laps, f.pit, f.race_control)
 
 
+def build_tyre_degradation(spark, root):
+    f = _feeds(spark, root)
+    return metrics.tyre_degradation(
+        lap_analysis(f), metrics.flag_accurate_laps(f.laps, f.pit, f.race_control))
+
+
 # Data-quality checks ---------------------------------------------------------
 
 def check_models(f: Feeds) -> dict[str, DataFrame]:

@@ -41,8 +41,3 @@ def latest_by_key(df: DataFrame, keys: Sequence[str] = ("_key",),
     (same ``_key`` and ``_id``) collapse to one row.
     """
     return top_per_group(df, keys, order)
-
-
-def current_rows(df: DataFrame) -> DataFrame:
-    """Alias of :func:`latest_by_key` with the feed defaults."""
-    return latest_by_key(df)

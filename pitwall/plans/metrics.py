@@ -259,3 +259,38 @@ def normalize_status(results: DataFrame, status_col: str = "status") -> DataFram
     for category, codes in STATUS_CATEGORIES.items():
         expr = expr.when(code.isin(codes), F.lit(category))
     return results.withColumn("status_category", expr.otherwise(F.lit("Other")))
+
+
+# Tyre-age bands for degradation: laps 0-4 on the tyre, 5-9, and so on.
+TYRE_AGE_BAND_LAPS = 5
+
+
+def tyre_degradation(lap_analysis: DataFrame, accurate: DataFrame) -> DataFrame:
+    """Race pace by compound and tyre-age band, with the loss against the
+    compound's freshest band in the same race.
+
+    Laps count when timed on a known compound in a session typed exactly
+    'Race', and usable for pace (not an in- or out-lap, not under a safety
+    car). Bands per race and compound are few, so the window over them is
+    small; laps reach it already aggregated.
+    """
+    ok = accurate.where(F.col("is_accurate")).select("lap_id", "session_key",
+                                                     "driver_number", "lap_number")
+    laps = (lap_analysis.where((F.col("session_type") == "Race")
+                               & F.col("tyre_compound").isNotNull()
+                               & F.col("tyre_age").isNotNull()
+                               & F.col("lap_time_seconds").isNotNull())
+            .join(ok, ["lap_id", "session_key", "driver_number", "lap_number"],
+                  "left_semi"))
+    band = (F.floor(F.col("tyre_age") / TYRE_AGE_BAND_LAPS) * TYRE_AGE_BAND_LAPS)
+    bands = (laps.withColumn("tyre_age_band", band.cast("bigint"))
+             .groupBy("session_key", "year", "circuit_short_name", "tyre_compound",
+                      "tyre_age_band")
+             .agg(F.count(F.lit(1)).alias("laps"),
+                  F.count_distinct("driver_number").alias("drivers"),
+                  F.avg("lap_time_seconds").alias("avg_lap_seconds"),
+                  F.min("lap_time_seconds").alias("best_lap_seconds")))
+    race = Window.partitionBy("session_key", "tyre_compound").orderBy("tyre_age_band")
+    freshest = F.first("avg_lap_seconds").over(
+        race.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return bands.withColumn("pace_loss_seconds", F.col("avg_lap_seconds") - freshest)
