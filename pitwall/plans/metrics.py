@@ -270,8 +270,8 @@ def tyre_degradation(lap_analysis: DataFrame, accurate: DataFrame) -> DataFrame:
     compound's freshest band in the same race.
 
     Laps count when timed on a known compound in a session typed exactly
-    'Race', and usable for pace (not an in- or out-lap, not under a safety
-    car). Bands per race and compound are few, so the window over them is
+    'Race', with a positive time (the lap-time check rejects the rest), and
+    usable for pace (not an in- or out-lap, not under a safety car). Bands per race and compound are few, so the window over them is
     small; laps reach it already aggregated.
     """
     ok = accurate.where(F.col("is_accurate")).select("lap_id", "session_key",
@@ -279,7 +279,7 @@ def tyre_degradation(lap_analysis: DataFrame, accurate: DataFrame) -> DataFrame:
     laps = (lap_analysis.where((F.col("session_type") == "Race")
                                & F.col("tyre_compound").isNotNull()
                                & F.col("tyre_age").isNotNull()
-                               & F.col("lap_time_seconds").isNotNull())
+                               & (F.col("lap_time_seconds") > 0))
             .join(ok, ["lap_id", "session_key", "driver_number", "lap_number"],
                   "left_semi"))
     band = (F.floor(F.col("tyre_age") / TYRE_AGE_BAND_LAPS) * TYRE_AGE_BAND_LAPS)
