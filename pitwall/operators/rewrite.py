@@ -17,6 +17,20 @@ def checkpoint_df(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def cluster_for_write(df: DataFrame, partition_cols: list[str],
+                      sort_cols: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """Arrange rows for a partitioned write.
+
+    A REBALANCE shuffle on the partition columns puts each output folder's
+    rows together, so tasks write few, full files; AQE splits a hot folder
+    (a session holding a third of the rows) across several tasks and merges
+    small ones. Sorting within tasks clusters the files for row-group
+    skipping.
+    """
+    return (df.hint("rebalance", *partition_cols)
+              .sortWithinPartitions(*partition_cols, *sort_cols))
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",
                 partition_by: list[str] | None = None,
                 count_rows: bool = True) -> int | None:

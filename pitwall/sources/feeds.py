@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.operators.rewrite import cluster_for_write
 from pitwall.schemas import FEEDS, INGEST_OBJECTS, required_columns
 
 
@@ -72,18 +73,14 @@ def with_day(df: DataFrame, ts_col: str = "date") -> DataFrame:
 
 
 def write_feed(df: DataFrame, path: str, ts_col: str = "date",
-               cluster_by: tuple[str, ...] = ("session_key", "driver_number"),
-               files_per_day: int | None = None) -> None:
+               cluster_by: tuple[str, ...] = ("session_key", "driver_number")) -> None:
     """Append rows to a day-partitioned feed table, clustered within files.
 
-    Rows are range-partitioned on (day, session, driver, instant) so each
-    file holds a contiguous run of sessions and drivers — Parquet row-group
-    statistics then skip whole files for session filters — and a hot session
-    or driver is split across tasks by its instants instead of landing in a
-    single task. Appends add files; existing partitions are not rewritten.
+    Each day folder gets its rows through one rebalancing shuffle: a hot day
+    or session is split across tasks by AQE instead of landing in a single
+    one, and rows are sorted by session, driver and instant inside every file
+    so Parquet row-group statistics skip whole files for session filters.
+    Appends add files; existing partitions are not rewritten.
     """
-    spark = df.sparkSession
-    n = files_per_day or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = ["day", *cluster_by, ts_col]
-    out = with_day(df, ts_col).repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    out = cluster_for_write(with_day(df, ts_col), ["day"], [*cluster_by, ts_col])
     out.write.mode("append").partitionBy("day").parquet(path)
