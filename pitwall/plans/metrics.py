@@ -271,8 +271,9 @@ def tyre_degradation(lap_analysis: DataFrame, accurate: DataFrame) -> DataFrame:
 
     Laps count when timed on a known compound in a session typed exactly
     'Race', with a positive time (the lap-time check rejects the rest), and
-    usable for pace (not an in- or out-lap, not under a safety car). Bands per race and compound are few, so the window over them is
-    small; laps reach it already aggregated.
+    usable for pace (not an in- or out-lap, not under a safety car). Bands
+    per race and compound are few, so the window over them is small; laps
+    reach it already aggregated.
     """
     ok = accurate.where(F.col("is_accurate")).select("lap_id", "session_key",
                                                      "driver_number", "lap_number")

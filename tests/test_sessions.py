@@ -69,8 +69,10 @@ def test_flatten_timetable_converts_local_time(spark):
     rows = sess.flatten_timetable(calendar, timetables).collect()
     assert len(rows) == 1
     r = rows[0]
-    assert (r._key, r._id, r.session_key, r.meeting_key, r.year) == ("100", 100, 100, 10, 2024)
-    assert r.date_start == dt.datetime(2024, 5, 5, 20) and r.date_end == dt.datetime(2024, 5, 5, 22)
+    assert (r._key, r._id, r.session_key, r.meeting_key, r.year) == \
+        ("100", 100, 100, 10, 2024)
+    assert r.date_start == dt.datetime(2024, 5, 5, 20)
+    assert r.date_end == dt.datetime(2024, 5, 5, 22)
 
 
 def test_bootstrap_only_when_empty(spark, tmp_path):
