@@ -124,3 +124,18 @@ def test_export_skips_null_meetings(spark):
 def test_team_colour_lookup(spark, small):
     out = jobs.build_load_team_colors(spark, small).collect()
     assert out and all(r.hex_color is None or r.hex_color.startswith("#") for r in out)
+
+
+def test_run_log_appends(spark, small, tmp_path):
+    path = str(tmp_path / "runs")
+    first = jobs.build_log_ingest_runs(spark, small, path).count()
+    jobs.build_log_ingest_runs(spark, small, path)
+    assert spark.read.parquet(path).count() == 2 * first
+
+
+def test_pointer_snapshots_never_overwrite(spark, small, tmp_path):
+    base = str(tmp_path / "pointer")
+    one = jobs.build_upsert_latest_objects(spark, small, base).count()
+    two = jobs.build_upsert_latest_objects(spark, small, base).count()
+    assert one == two
+    assert len([d for d in os.listdir(base) if d.startswith("snapshot=")]) == 2
