@@ -16,11 +16,18 @@ def utc_text(col: Column) -> Column:
     return F.date_format(col, UTC_TEXT_FORMAT)
 
 
-def _as_text(col: Column | str, dtype: T.DataType | None) -> Column:
-    c = F.col(col) if isinstance(col, str) else col
+def _text_sql(name: str, dtype: T.DataType | None) -> str:
     if isinstance(dtype, T.TimestampType):
-        return utc_text(c)
-    return c.cast("string")
+        return f"date_format(`{name}`, '{UTC_TEXT_FORMAT}')"
+    return f"CAST(`{name}` AS STRING)"
+
+
+def surrogate_key_sql(df_schema: T.StructType, *cols: str) -> str:
+    """SQL text of :func:`surrogate_key`."""
+    types = {f.name: f.dataType for f in df_schema.fields}
+    parts = ", ".join(f"coalesce({_text_sql(c, types.get(c))}, '{NULL_MARKER}')"
+                      for c in cols)
+    return f"md5(concat_ws('-', {parts}))"
 
 
 def surrogate_key(df_schema: T.StructType, *cols: str) -> Column:
@@ -29,6 +36,4 @@ def surrogate_key(df_schema: T.StructType, *cols: str) -> Column:
     Integers are written in decimal, instants as UTC text and strings as they
     are. The schema is needed to know which columns are instants.
     """
-    types = {f.name: f.dataType for f in df_schema.fields}
-    parts = [F.coalesce(_as_text(c, types.get(c)), F.lit(NULL_MARKER)) for c in cols]
-    return F.md5(F.concat_ws("-", *parts))
+    return F.expr(surrogate_key_sql(df_schema, *cols))

@@ -9,31 +9,31 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _RANK = "__rank"
 
 
-def _order(cols: Sequence[Column | str]) -> list[Column]:
-    return [F.desc(c) if isinstance(c, str) else c for c in cols]
+def _sort_item(item: str) -> str:
+    # A bare column name sorts newest first; anything else is a SQL sort item.
+    return item if " " in item else f"`{item}` DESC"
 
 
-def top_per_group(df: DataFrame, keys: Sequence[str],
-                  order: Sequence[Column | str]) -> DataFrame:
+def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep one whole row per ``keys``: the first by ``order``.
 
-    Plain column names in ``order`` sort descending (newest first); pass
-    Column sort expressions for anything else.
+    ``order`` holds SQL sort items such as ``"race_position ASC"``; a bare
+    column name sorts descending (highest, newest first), NULLs last.
     """
-    window = Window.partitionBy(*keys).orderBy(*_order(order))
-    return (df.withColumn(_RANK, F.row_number().over(window))
-              .where(F.col(_RANK) == 1)
-              .drop(_RANK))
+    partition = ", ".join(f"`{k}`" for k in keys)
+    ordering = ", ".join(_sort_item(o) for o in order)
+    rank = F.expr(f"row_number() OVER (PARTITION BY {partition} ORDER BY {ordering})")
+    return df.withColumn(_RANK, rank).where(f"{_RANK} = 1").drop(_RANK)
 
 
 def latest_by_key(df: DataFrame, keys: Sequence[str] = ("_key",),
-                  order: Sequence[Column | str] = ("_id",)) -> DataFrame:
+                  order: Sequence[str] = ("_id",)) -> DataFrame:
     """The current version of each record: highest ``_id`` per ``_key``.
 
     Whole rows are kept; columns are never merged across versions, so an

@@ -47,7 +47,7 @@ def roster_rows(raw_drivers: DataFrame) -> DataFrame:
 def last_positions(position: DataFrame, alias: str) -> DataFrame:
     """The latest sample per session and driver; ties to the lowest position."""
     latest = top_per_group(position, ["session_key", "driver_number"], [
-        F.desc("recorded_at"), F.asc("race_position")])
+        "recorded_at", "race_position ASC"])
     return latest.select("session_key", "driver_number",
                          F.col("race_position").alias(alias))
 
@@ -167,9 +167,8 @@ def lap_stints(laps: DataFrame, raw_stints: DataFrame) -> DataFrame:
                        F.col("l.lap_number").alias("lap_number"),
                        "s.stint_number", "s.lap_start", "s.tyre_compound",
                        "s.tyre_age_at_start"))
-    best = top_per_group(matched, ["_key"], [F.desc("stint_number"),
-                                             F.asc("lap_start"),
-                                             F.asc_nulls_last("tyre_compound")])
+    best = top_per_group(matched, ["_key"], ["stint_number", "lap_start ASC",
+                                             "tyre_compound ASC NULLS LAST"])
     return best.select(
         "_key", "tyre_compound", "stint_number",
         (F.col("lap_number") - F.col("lap_start")

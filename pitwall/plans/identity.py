@@ -46,7 +46,7 @@ def resolve_ids(records: DataFrame, crosswalk: DataFrame, entity: str, id_col: s
     cw, cond = _match(records, crosswalk, entity, id_col, at_col)
     matched = records.join(cw, cond, "left")
     best = top_per_group(matched, list(record_key),
-                         [F.desc_nulls_last("valid_from"), F.asc("normalized_id")])
+                         ["valid_from DESC NULLS LAST", "normalized_id ASC"])
     return best.select(*records.columns, F.col("normalized_id").alias(out_col))
 
 

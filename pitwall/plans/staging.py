@@ -4,33 +4,33 @@ Each ``stg_*`` function takes the raw feed as delivered (all versions, late
 rows and exact repeats), keeps the highest ``_id`` per ``_key`` and projects
 the staged columns. ``keep`` appends raw columns such as ``_key`` and ``_id``
 after the staged ones, for marts that need a version tie-breaker.
+
+Projections are SQL expressions applied in one ``selectExpr`` per feed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from pitwall.functions.keys import surrogate_key
-from pitwall.functions.parsing import seconds_from_text, wind_cardinal
+from pitwall.functions.keys import surrogate_key_sql
+from pitwall.functions.parsing import seconds_from_text_sql, wind_cardinal_sql
 from pitwall.operators.latest import latest_by_key
 
 
 def _stage(raw: DataFrame, id_name: str | None, id_cols: Sequence[str],
-           columns: Sequence[Column], keep: Sequence[str]) -> DataFrame:
-    cur = latest_by_key(raw)
+           columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
     out = []
     if id_name:
-        out.append(surrogate_key(raw.schema, *id_cols).alias(id_name))
+        out.append(f"{surrogate_key_sql(raw.schema, *id_cols)} AS {id_name}")
     out.extend(columns)
-    out.extend(F.col(k) for k in keep)
-    return cur.select(*out)
+    out.extend(f"`{k}`" for k in keep)
+    return latest_by_key(raw).selectExpr(*out)
 
 
-def _c(name: str, alias: str | None = None) -> Column:
-    return F.col(name).alias(alias or name)
+def _c(name: str, alias: str | None = None) -> str:
+    return f"`{name}` AS `{alias or name}`"
 
 
 def stg_car_data(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -59,9 +59,9 @@ def stg_intervals(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         _c("meeting_key"), _c("session_key"), _c("driver_number"),
         _c("date", "recorded_at"),
         _c("gap_to_leader", "gap_to_leader_raw"),
-        seconds_from_text(F.col("gap_to_leader")).alias("gap_to_leader_seconds"),
+        f"{seconds_from_text_sql('gap_to_leader')} AS gap_to_leader_seconds",
         _c("interval", "interval_raw"),
-        seconds_from_text(F.col("interval")).alias("interval_seconds")], keep)
+        f"{seconds_from_text_sql('interval')} AS interval_seconds"], keep)
 
 
 def stg_laps(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -83,7 +83,7 @@ def stg_stints(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return _stage(raw, "stint_id", ["session_key", "driver_number", "stint_number"], [
         _c("meeting_key"), _c("session_key"), _c("driver_number"),
         _c("stint_number"), _c("lap_start"), _c("lap_end"),
-        (F.col("lap_end") - F.col("lap_start") + 1).alias("stint_laps"),
+        "lap_end - lap_start + 1 AS stint_laps",
         _c("compound", "tyre_compound"), _c("tyre_age_at_start")], keep)
 
 
@@ -93,10 +93,10 @@ def stg_weather(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         _c("air_temperature", "air_temp_celsius"),
         _c("track_temperature", "track_temp_celsius"),
         _c("humidity", "humidity_pct"), _c("pressure", "pressure_mbar"),
-        (F.col("rainfall") > 0).alias("is_raining"), _c("rainfall"),
+        "rainfall > 0 AS is_raining", _c("rainfall"),
         _c("wind_speed", "wind_speed_ms"),
         _c("wind_direction", "wind_direction_deg"),
-        wind_cardinal(F.col("wind_direction")).alias("wind_cardinal")], keep)
+        f"{wind_cardinal_sql('wind_direction')} AS wind_cardinal"], keep)
 
 
 def stg_pit(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -131,9 +131,9 @@ def stg_drivers(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         _c("headshot_url"), _c("country_code")], keep)
 
 
-def _points_gained() -> Column:
+def _points_gained() -> str:
     # A NULL start stays NULL here; results read it as 0 on their own.
-    return (F.col("points_current") - F.col("points_start")).alias("points_gained")
+    return "points_current - points_start AS points_gained"
 
 
 def stg_championship_drivers(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -166,8 +166,8 @@ def stg_sessions(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         _c("session_key"), _c("meeting_key"), _c("session_type"),
         _c("session_name"), _c("date_start", "session_start"),
         _c("date_end", "session_end"),
-        F.timestamp_diff("MINUTE", F.col("date_start"), F.col("date_end"))
-         .cast("bigint").alias("session_duration_minutes"),
+        "CAST(timestampdiff(MINUTE, date_start, date_end) AS BIGINT)"
+        " AS session_duration_minutes",
         _c("circuit_key"), _c("circuit_short_name"), _c("country_key"),
         _c("country_code"), _c("country_name"), _c("location"), _c("gmt_offset"),
         _c("year", "season_year"), _c("is_cancelled")], keep)

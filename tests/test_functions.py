@@ -31,14 +31,14 @@ def test_wind_cardinal_bands(spark):
     want = ["N", "N", "NE", "NE", "E", "E", "SE", "SE", "S", "S", "SW", "SW", "W", "W",
             "NW", "NW", "N", "N", "N", "N", "N", None]
     df = spark.createDataFrame([(v,) for v in values], "d bigint")
-    assert [r[0] for r in df.select(wind_cardinal(F.col("d"))).collect()] == want
+    assert [r[0] for r in df.select(wind_cardinal("d")).collect()] == want
 
 
 def test_seconds_from_text(spark):
     values = ["+3.5", "12", "-0.25", "+1 LAP", "1d", "1f", "", ".5", "3.", None]
     want = [3.5, 12.0, -0.25, None, None, None, None, None, None, None]
     df = spark.createDataFrame([(v,) for v in values], "t string")
-    assert [r[0] for r in df.select(seconds_from_text(F.col("t"))).collect()] == want
+    assert [r[0] for r in df.select(seconds_from_text("t")).collect()] == want
 
 
 def test_local_text_to_utc_signed_offsets(spark):
