@@ -43,6 +43,11 @@ def _feeds(spark: SparkSession, root: str) -> Feeds:
     return Feeds(spark, root)
 
 
+def _staged(spark: SparkSession, root: str) -> stg.StagedFeeds:
+    """Staged feeds (version columns kept) built lazily from a raw folder."""
+    return stg.StagedFeeds(_feeds(spark, root))
+
+
 def _publish(df: DataFrame, warehouse: str | None, name: str) -> DataFrame:
     """Replace the table ``name`` in the warehouse and return it read back."""
     spark = df.sparkSession
@@ -101,175 +106,178 @@ def stage_race_control(spark, root):
 # Dimensions ----------------------------------------------------------------
 
 def build_dim_drivers(spark, root, warehouse=None):
-    return _publish(dims.dim_drivers(_feeds(spark, root).drivers), warehouse,
+    return _publish(dims.dim_drivers(_staged(spark, root).drivers), warehouse,
                     "dim_drivers")
 
 
 def build_dim_teams(spark, root, warehouse=None):
-    return _publish(dims.dim_teams(_feeds(spark, root).drivers), warehouse,
+    return _publish(dims.dim_teams(_staged(spark, root).drivers), warehouse,
                     "dim_teams")
 
 
 def build_dim_constructors(spark, root, warehouse=None):
-    return _publish(dims.dim_constructors(_feeds(spark, root).drivers), warehouse,
+    return _publish(dims.dim_constructors(_staged(spark, root).drivers), warehouse,
                     "dim_constructors")
 
 
 def build_dim_circuits(spark, root, warehouse=None):
-    f = _feeds(spark, root)
+    f = _staged(spark, root)
     return _publish(dims.dim_circuits(f.sessions, f.meetings), warehouse,
                     "dim_circuits")
 
 
 def build_dim_seasons(spark, root, warehouse=None):
-    return _publish(dims.dim_seasons(_feeds(spark, root).meetings), warehouse,
+    return _publish(dims.dim_seasons(_staged(spark, root).meetings), warehouse,
                     "dim_seasons")
 
 
 # Facts ---------------------------------------------------------------------
 
-def race_results(f: Feeds) -> DataFrame:
+def race_results(f: stg.StagedFeeds) -> DataFrame:
     return facts.fct_race_results(f.sessions, f.position, f.laps,
                                   f.championship_drivers, f.drivers)
 
 
-def qualifying_results(f: Feeds) -> DataFrame:
+def qualifying_results(f: stg.StagedFeeds) -> DataFrame:
     return facts.fct_qualifying(f.sessions, f.laps, f.position, f.drivers)
 
 
-def lap_analysis(f: Feeds) -> DataFrame:
+def lap_analysis(f: stg.StagedFeeds) -> DataFrame:
     return facts.fct_lap_analysis(f.laps, f.sessions, f.stints, f.weather, f.drivers)
 
 
-def pitstops(f: Feeds) -> DataFrame:
+def pitstops(f: stg.StagedFeeds) -> DataFrame:
     return facts.fct_pitstops(f.pit, f.sessions, f.drivers)
 
 
 def build_fct_race_results(spark, root, warehouse=None):
-    return _publish(race_results(_feeds(spark, root)), warehouse, "fct_race_results")
+    return _publish(race_results(_staged(spark, root)), warehouse, "fct_race_results")
 
 
 def build_fct_qualifying(spark, root, warehouse=None):
-    return _publish(qualifying_results(_feeds(spark, root)), warehouse,
+    return _publish(qualifying_results(_staged(spark, root)), warehouse,
                     "fct_qualifying")
 
 
 def build_fct_lap_analysis(spark, root, warehouse=None):
-    return _publish(lap_analysis(_feeds(spark, root)), warehouse, "fct_lap_analysis")
+    return _publish(lap_analysis(_staged(spark, root)), warehouse, "fct_lap_analysis")
 
 
 def build_fct_pitstops(spark, root, warehouse=None):
-    return _publish(pitstops(_feeds(spark, root)), warehouse, "fct_pitstops")
+    return _publish(pitstops(_staged(spark, root)), warehouse, "fct_pitstops")
 
 
 # Aggregates ----------------------------------------------------------------
 
 def build_agg_season_standings(spark, root, warehouse=None):
-    results = race_results(_feeds(spark, root))
+    results = race_results(_staged(spark, root))
     return _publish(agg.agg_season_standings(results), warehouse,
                     "agg_season_standings")
 
 
 def build_agg_team_standings(spark, root, warehouse=None):
-    results = race_results(_feeds(spark, root))
+    results = race_results(_staged(spark, root))
     return _publish(agg.agg_team_standings(results), warehouse, "agg_team_standings")
 
 
 def build_agg_career_stats(spark, root, warehouse=None):
-    f = _feeds(spark, root)
+    f = _staged(spark, root)
     return _publish(agg.agg_career_stats(race_results(f), qualifying_results(f)),
                     warehouse, "agg_career_stats")
 
 
 def build_agg_era_comparison(spark, root, warehouse=None):
-    results = race_results(_feeds(spark, root))
+    results = race_results(_staged(spark, root))
     out = _publish(agg.agg_era_comparison(results), warehouse, "agg_era_comparison")
     return out.orderBy("year")
 
 
 def build_agg_head_to_head(spark, root, warehouse=None):
-    results = race_results(_feeds(spark, root))
+    results = race_results(_staged(spark, root))
     return _publish(agg.agg_head_to_head(results), warehouse, "agg_head_to_head")
 
 
 def build_agg_tyre_strategy(spark, root, warehouse=None):
-    laps = lap_analysis(_feeds(spark, root))
+    laps = lap_analysis(_staged(spark, root))
     return _publish(agg.agg_tyre_strategy(laps), warehouse, "agg_tyre_strategy")
 
 
 # Derived metrics ------------------------------------------------------------
 
 def build_season_positions(spark, root):
-    return metrics.season_positions(race_results(_feeds(spark, root)))
+    return metrics.season_positions(race_results(_staged(spark, root)))
 
 
 def build_points_progression(spark, root):
-    f = _feeds(spark, root)
+    f = _staged(spark, root)
     return metrics.points_progression(race_results(f), f.sessions)
 
 
 def build_personal_best_laps(spark, root):
-    return metrics.personal_best_laps(_feeds(spark, root).laps)
+    return metrics.personal_best_laps(_staged(spark, root).laps)
 
 
 def build_pit_stop_sequence(spark, root):
-    f = _feeds(spark, root)
+    f = _staged(spark, root)
     return metrics.pit_stop_sequence(pitstops(f), f.sessions)
 
 
 def build_teammate_duels(spark, root):
-    f = _feeds(spark, root)
+    f = _staged(spark, root)
     return metrics.teammate_duels(race_results(f), qualifying_results(f))
 
 
 def build_era_rates(spark, root):
-    return metrics.era_rates(race_results(_feeds(spark, root)))
+    return metrics.era_rates(race_results(_staged(spark, root)))
 
 
 def build_career_points_share(spark, root):
-    return metrics.career_points_share(race_results(_feeds(spark, root)))
+    return metrics.career_points_share(race_results(_staged(spark, root)))
 
 
 def build_flag_accurate_laps(spark, root):
-    f = _feeds(spark, root)
+    f = _staged(spark, root)
     return metrics.flag_accurate_laps(f.laps, f.pit, f.race_control)
 
 
 def build_tyre_degradation(spark, root):
-    f = _feeds(spark, root)
+    f = _staged(spark, root)
     return metrics.tyre_degradation(
         lap_analysis(f), metrics.flag_accurate_laps(f.laps, f.pit, f.race_control))
 
 
 # Data-quality checks ---------------------------------------------------------
 
-def check_models(f: Feeds) -> dict[str, DataFrame]:
-    """Every model a declared check runs on, built lazily from the feeds."""
-    results = race_results(f)
-    models = {f"stage_{name}": stg.STAGERS[name](getattr(f, name))
-              for name in ["laps", "car_data", "weather", "stints", "position", "pit",
-                           "race_control", "drivers", "sessions", "meetings",
-                           "championship_drivers"]}
+CHECKED_FEEDS = ["laps", "car_data", "weather", "stints", "position", "pit",
+                 "race_control", "drivers", "sessions", "meetings",
+                 "championship_drivers"]
+
+
+def check_models(s: stg.StagedFeeds) -> dict[str, DataFrame]:
+    """Every model a declared check runs on, built lazily from staged feeds."""
+    results = race_results(s)
+    models = {f"stage_{name}": stg.without_versions(getattr(s, name))
+              for name in CHECKED_FEEDS}
     models.update({
-        "dim_drivers": dims.dim_drivers(f.drivers),
-        "dim_teams": dims.dim_teams(f.drivers),
-        "dim_constructors": dims.dim_constructors(f.drivers),
-        "dim_circuits": dims.dim_circuits(f.sessions, f.meetings),
+        "dim_drivers": dims.dim_drivers(s.drivers),
+        "dim_teams": dims.dim_teams(s.drivers),
+        "dim_constructors": dims.dim_constructors(s.drivers),
+        "dim_circuits": dims.dim_circuits(s.sessions, s.meetings),
         "fct_race_results": results,
-        "fct_qualifying": qualifying_results(f),
-        "fct_lap_analysis": lap_analysis(f),
-        "fct_pitstops": pitstops(f),
+        "fct_qualifying": qualifying_results(s),
+        "fct_lap_analysis": lap_analysis(s),
+        "fct_pitstops": pitstops(s),
         "agg_season_standings": agg.agg_season_standings(results),
     })
     return models
 
 
 def build_check_unique_keys(spark, root):
-    return quality.check_unique_keys(check_models(_feeds(spark, root)))
+    return quality.check_unique_keys(check_models(_staged(spark, root)))
 
 
 def build_check_required_not_null(spark, root):
-    return quality.check_required_not_null(check_models(_feeds(spark, root)))
+    return quality.check_required_not_null(check_models(_staged(spark, root)))
 
 
 def build_check_accepted_values(spark, root):
@@ -283,36 +291,36 @@ def build_check_lap_times_positive(spark, root):
 
 
 def build_check_no_orphan_laps(spark, root):
-    f = _feeds(spark, root)
+    f = _staged(spark, root)
     return quality.check_no_orphan_laps(lap_analysis(f), race_results(f))
 
 
 def build_check_points_non_negative(spark, root):
-    results = race_results(_feeds(spark, root))
+    results = race_results(_staged(spark, root))
     return quality.check_points_non_negative(agg.agg_season_standings(results))
 
 
 def build_check_points_monotonic(spark, root):
-    f = _feeds(spark, root)
+    f = _staged(spark, root)
     return quality.check_points_monotonic(
         metrics.points_progression(race_results(f), f.sessions))
 
 
 def build_check_relationships(spark, root):
-    f = _feeds(spark, root)
+    s = _staged(spark, root)
     return quality.check_relationships({
-        "stage_laps": stg.stg_laps(f.laps),
-        "stage_sessions": stg.stg_sessions(f.sessions),
-        "stage_meetings": stg.stg_meetings(f.meetings),
-        "fct_race_results": race_results(f),
-        "fct_pitstops": pitstops(f),
-        "dim_drivers": dims.dim_drivers(f.drivers),
-        "dim_teams": dims.dim_teams(f.drivers),
+        "stage_laps": stg.without_versions(s.laps),
+        "stage_sessions": stg.without_versions(s.sessions),
+        "stage_meetings": stg.without_versions(s.meetings),
+        "fct_race_results": race_results(s),
+        "fct_pitstops": pitstops(s),
+        "dim_drivers": dims.dim_drivers(s.drivers),
+        "dim_teams": dims.dim_teams(s.drivers),
     })
 
 
 def build_quality_report(spark, root):
-    return quality.quality_report(check_models(_feeds(spark, root)))
+    return quality.quality_report(check_models(_staged(spark, root)))
 
 
 # Calendar and dispatch ---------------------------------------------------------
@@ -411,13 +419,14 @@ def build_write_feed_partitioned(spark, root, table=None):
 
 def build_load_team_colors(spark, root):
     """The seed, applied to every team of the roster."""
-    return team_colour_lookup(dims.dim_teams(_feeds(spark, root).drivers),
+    return team_colour_lookup(dims.dim_teams(_staged(spark, root).drivers),
                               read_team_colors(spark))
 
 
-def current_session_slices(f: Feeds) -> DataFrame:
+def current_session_slices(raw_sessions: DataFrame) -> DataFrame:
     """Each session's (year, session_type) from its current row."""
-    return facts.session_rows(f.sessions).select(
+    staged = stg.stg_sessions(raw_sessions, keep=stg.VERSION_COLUMNS)
+    return facts.session_rows(staged).select(
         "session_key", F.col("season_year").alias("slice_year"),
         F.col("session_type").alias("slice_session"))
 
@@ -427,7 +436,7 @@ def build_land_raw_slices(spark, root, out_root=None, source="live_timing",
     """Land all raw_laps rows in (year, session type) slices of one run."""
     f = _feeds(spark, root)
     laps = f.laps
-    batch = (laps.join(current_session_slices(f), "session_key")
+    batch = (laps.join(current_session_slices(f.sessions), "session_key")
              .where(F.col("slice_year").isNotNull())
              .select(*laps.columns, "slice_year", "slice_session"))
     return landing.land_slices(batch, {"year": "slice_year", "session": "slice_session"},
@@ -579,24 +588,33 @@ def rebuild_marts(spark, root, warehouse=None, fail_on_check=True,
                   threads: int = 4) -> DataFrame:
     """Stage every feed, rewrite the fourteen marts, then run every check.
 
-    Staged feeds are published as temporary views ``stg_<feed>``. Dimensions
-    and facts are written first, several at a time (Spark runs the jobs
-    concurrently); aggregates then read the written facts. Checks run after
-    the tables are replaced, so the tables stay written when a check fails.
+    Each feed is staged once and written as a table under ``_staged``: the
+    current-version shuffle runs once per feed, and every mart and check
+    reads the staged table instead of repeating it. The staged feeds are
+    also published as temporary views ``stg_<feed>``. Dimensions and facts
+    are written next, several at a time (Spark runs the jobs concurrently);
+    aggregates then read the written facts. Checks run after the tables are
+    replaced, so the tables stay written when a check fails.
     """
     f = _feeds(spark, root)
     base = warehouse or new_folder(spark, "warehouse")
-    for name in schemas.RAW_TABLES:
-        stg.STAGERS[name](getattr(f, name)).createOrReplaceTempView(f"stg_{name}")
+    staged_path = join_path(base, "_staged")
+    _write_all({name: stg.STAGERS[name](getattr(f, name), keep=stg.VERSION_COLUMNS)
+                for name in schemas.RAW_TABLES}, staged_path, threads)
+    tables = {name: spark.read.parquet(join_path(staged_path, name))
+              for name in schemas.RAW_TABLES}
+    for name, df in tables.items():
+        stg.without_versions(df).createOrReplaceTempView(f"stg_{name}")
+    s = stg.StagedFeeds(tables=tables)
     first = {
-        "dim_drivers": dims.dim_drivers(f.drivers),
-        "dim_teams": dims.dim_teams(f.drivers),
-        "dim_constructors": dims.dim_constructors(f.drivers),
-        "dim_circuits": dims.dim_circuits(f.sessions, f.meetings),
-        "fct_race_results": race_results(f),
-        "fct_qualifying": qualifying_results(f),
-        "fct_lap_analysis": lap_analysis(f),
-        "fct_pitstops": pitstops(f),
+        "dim_drivers": dims.dim_drivers(s.drivers),
+        "dim_teams": dims.dim_teams(s.drivers),
+        "dim_constructors": dims.dim_constructors(s.drivers),
+        "dim_circuits": dims.dim_circuits(s.sessions, s.meetings),
+        "fct_race_results": race_results(s),
+        "fct_qualifying": qualifying_results(s),
+        "fct_lap_analysis": lap_analysis(s),
+        "fct_pitstops": pitstops(s),
     }
     counts = _write_all(first, base, threads)
     read = {n: spark.read.parquet(join_path(base, n)) for n in first}

@@ -1,7 +1,8 @@
 """Facts: race results, qualifying, lap analysis and pit stops.
 
-Facts take driver names and teams from that session's roster, never from the
-dimensions. Detail feeds are aggregated before they are joined, and the
+Every input is a staged feed with its version columns kept (see
+:class:`pitwall.plans.staging.StagedFeeds`). Facts take driver names and
+teams from that session's roster, never from the dimensions. Detail feeds are aggregated before they are joined, and the
 small session side is joined last-mile so AQE can broadcast it when its
 measured size allows.
 """
@@ -13,31 +14,19 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.keys import surrogate_key
 from pitwall.operators.latest import top_per_group
-from pitwall.plans.staging import (
-    stg_championship_drivers,
-    stg_drivers,
-    stg_laps,
-    stg_pit,
-    stg_position,
-    stg_sessions,
-    stg_stints,
-    stg_weather,
-)
 
 RACE_TYPES = ["race"]
 QUALIFYING_TYPES = ["qualifying", "sprint qualifying", "sprint shootout"]
 
 
-def session_rows(raw_sessions: DataFrame) -> DataFrame:
+def session_rows(sessions: DataFrame) -> DataFrame:
     """One current session row per ``session_key`` (highest ``_id``)."""
-    staged = stg_sessions(raw_sessions, keep=("_id", "_key"))
-    return top_per_group(staged, ["session_key"], ["_id", "_key"]).drop("_id", "_key")
+    return top_per_group(sessions, ["session_key"], ["_id", "_key"]).drop("_id", "_key")
 
 
-def roster_rows(raw_drivers: DataFrame) -> DataFrame:
+def roster_rows(drivers: DataFrame) -> DataFrame:
     """One current roster row per session and driver (highest ``_id``)."""
-    staged = stg_drivers(raw_drivers, keep=("_id", "_key")).where(
-        F.col("driver_number").isNotNull())
+    staged = drivers.where(F.col("driver_number").isNotNull())
     return (top_per_group(staged, ["session_key", "driver_number"], ["_id", "_key"])
             .select("session_key", "driver_number",
                     F.col("full_name").alias("driver_name"),
@@ -52,41 +41,38 @@ def last_positions(position: DataFrame, alias: str) -> DataFrame:
                          F.col("race_position").alias(alias))
 
 
-def race_sessions(raw_sessions: DataFrame) -> DataFrame:
+def race_sessions(sessions: DataFrame) -> DataFrame:
     """Races that were not cancelled; a NULL cancellation flag excludes."""
-    s = session_rows(raw_sessions)
+    s = session_rows(sessions)
     return s.where(F.lower("session_type").isin(RACE_TYPES)
                    & (F.col("is_cancelled") == F.lit(False)))
 
 
-def fct_race_results(raw_sessions: DataFrame, raw_position: DataFrame,
-                     raw_laps: DataFrame, raw_championship: DataFrame,
-                     raw_drivers: DataFrame) -> DataFrame:
+def fct_race_results(sessions: DataFrame, position: DataFrame, laps: DataFrame,
+                     championship: DataFrame, drivers: DataFrame) -> DataFrame:
     """One row per race and driver with a position sample."""
-    races = race_sessions(raw_sessions).select(
+    races = race_sessions(sessions).select(
         "session_key", "meeting_key", F.col("season_year").alias("year"),
         "circuit_short_name")
     keys = races.select("session_key")
 
-    finish = last_positions(
-        stg_position(raw_position).join(keys, "session_key", "left_semi"),
-        "finish_position")
-    laps = (stg_laps(raw_laps).join(keys, "session_key", "left_semi")
+    finish = last_positions(position.join(keys, "session_key", "left_semi"),
+                            "finish_position")
+    lap_totals = (laps.join(keys, "session_key", "left_semi")
             .groupBy("session_key", "driver_number")
             .agg(F.max("lap_number").alias("laps_completed"),
                  F.sum("lap_time_seconds").alias("total_race_time_seconds")))
     points = (top_per_group(
-                stg_championship_drivers(raw_championship, keep=("_id", "_key"))
-                .join(keys, "session_key", "left_semi"),
+                championship.join(keys, "session_key", "left_semi"),
                 ["session_key", "driver_number"], ["_id", "_key"])
               .select("session_key", "driver_number",
                       (F.col("points_current") - F.coalesce("points_start", F.lit(0.0)))
                       .alias("session_points")))
-    roster = roster_rows(raw_drivers).join(keys, "session_key", "left_semi")
+    roster = roster_rows(drivers).join(keys, "session_key", "left_semi")
 
     pair = ["session_key", "driver_number"]
     joined = (finish.join(races, "session_key")
-              .join(laps, pair, "left")
+              .join(lap_totals, pair, "left")
               .join(points, pair, "left")
               .join(roster, pair, "left"))
     return joined.select(
@@ -99,25 +85,24 @@ def fct_race_results(raw_sessions: DataFrame, raw_position: DataFrame,
         (F.col("finish_position") <= 3).alias("is_podium"))
 
 
-def fct_qualifying(raw_sessions: DataFrame, raw_laps: DataFrame,
-                   raw_position: DataFrame, raw_drivers: DataFrame) -> DataFrame:
+def fct_qualifying(sessions: DataFrame, laps: DataFrame, position: DataFrame,
+                   drivers: DataFrame) -> DataFrame:
     """Best lap, timed laps, classified position and gap to pole per driver."""
-    sessions = session_rows(raw_sessions).where(
+    sessions = session_rows(sessions).where(
         F.lower("session_type").isin(QUALIFYING_TYPES)).select(
         "session_key", "meeting_key", F.col("season_year").alias("year"),
         "session_type", "circuit_short_name")
     keys = sessions.select("session_key")
     pair = ["session_key", "driver_number"]
 
-    best = (stg_laps(raw_laps).join(keys, "session_key", "left_semi")
+    best = (laps.join(keys, "session_key", "left_semi")
             .where(F.col("lap_time_seconds").isNotNull())
             .groupBy(*pair)
             .agg(F.min("lap_time_seconds").alias("best_lap_seconds"),
                  F.count(F.lit(1)).alias("laps_driven")))
-    classified = last_positions(
-        stg_position(raw_position).join(keys, "session_key", "left_semi"),
-        "qualifying_position")
-    roster = roster_rows(raw_drivers).join(keys, "session_key", "left_semi")
+    classified = last_positions(position.join(keys, "session_key", "left_semi"),
+                                "qualifying_position")
+    roster = roster_rows(drivers).join(keys, "session_key", "left_semi")
 
     rows = (best.join(sessions, "session_key")
             .join(classified, pair, "left")
@@ -135,9 +120,9 @@ def fct_qualifying(raw_sessions: DataFrame, raw_laps: DataFrame,
         (F.col("best_lap_seconds") - F.col("pole_time")).alias("gap_to_pole_seconds"))
 
 
-def session_weather(raw_weather: DataFrame) -> DataFrame:
+def session_weather(weather: DataFrame) -> DataFrame:
     """Whole-session weather averages; rain if any sample had rainfall."""
-    return (stg_weather(raw_weather).groupBy("session_key")
+    return (weather.groupBy("session_key")
             .agg(F.avg("air_temp_celsius").alias("avg_air_temp"),
                  F.avg("track_temp_celsius").alias("avg_track_temp"),
                  F.avg("humidity_pct").alias("avg_humidity"),
@@ -146,14 +131,14 @@ def session_weather(raw_weather: DataFrame) -> DataFrame:
                  F.avg("wind_speed_ms").alias("avg_wind_speed")))
 
 
-def lap_stints(laps: DataFrame, raw_stints: DataFrame) -> DataFrame:
+def lap_stints(laps: DataFrame, stints: DataFrame) -> DataFrame:
     """Match each lap (by its ``_key``) to the stint holding it.
 
     A keyed range join: equality on session and driver, then
     ``lap_start <= lap_number <= lap_end`` as the residual condition. On
     overlapping stints the highest stint number wins.
     """
-    stints = stg_stints(raw_stints).select(
+    stints = stints.select(
         "session_key", "driver_number", "stint_number", "lap_start", "lap_end",
         "tyre_compound", "tyre_age_at_start")
     lap_keys = laps.select("_key", "session_key", "driver_number", "lap_number")
@@ -175,21 +160,19 @@ def lap_stints(laps: DataFrame, raw_stints: DataFrame) -> DataFrame:
          + F.coalesce("tyre_age_at_start", F.lit(0))).alias("tyre_age"))
 
 
-def fct_lap_analysis(raw_laps: DataFrame, raw_sessions: DataFrame,
-                     raw_stints: DataFrame, raw_weather: DataFrame,
-                     raw_drivers: DataFrame) -> DataFrame:
+def fct_lap_analysis(laps: DataFrame, sessions: DataFrame, stints: DataFrame,
+                     weather: DataFrame, drivers: DataFrame) -> DataFrame:
     """Every current lap of an existing session with tyre, age and weather."""
-    sessions = session_rows(raw_sessions).select(
+    sessions = session_rows(sessions).select(
         "session_key", F.col("season_year").alias("year"), "session_type",
         "circuit_short_name")
-    laps = stg_laps(raw_laps, keep=("_key",)).join(
-        sessions.select("session_key"), "session_key", "left_semi")
-    tyres = lap_stints(laps, raw_stints)
+    laps = laps.join(sessions.select("session_key"), "session_key", "left_semi")
+    tyres = lap_stints(laps, stints)
     pair = ["session_key", "driver_number"]
     joined = (laps.join(tyres, "_key", "left")
               .join(sessions, "session_key")
-              .join(session_weather(raw_weather), "session_key", "left")
-              .join(roster_rows(raw_drivers).drop("team_name"), pair, "left"))
+              .join(session_weather(weather), "session_key", "left")
+              .join(roster_rows(drivers).drop("team_name"), pair, "left"))
     return joined.select(
         "lap_id", "year", "session_key", "session_type", "circuit_short_name",
         "driver_number", "driver_name", "driver_code", "lap_number",
@@ -199,15 +182,15 @@ def fct_lap_analysis(raw_laps: DataFrame, raw_sessions: DataFrame,
         "avg_track_temp", "avg_humidity", "had_rain", "avg_wind_speed")
 
 
-def fct_pitstops(raw_pit: DataFrame, raw_sessions: DataFrame,
-                 raw_drivers: DataFrame) -> DataFrame:
+def fct_pitstops(pit: DataFrame, sessions: DataFrame,
+                 drivers: DataFrame) -> DataFrame:
     """Every current pit stop of an existing session, with driver names."""
-    sessions = session_rows(raw_sessions).select(
+    sessions = session_rows(sessions).select(
         "session_key", F.col("season_year").alias("year"), "meeting_key",
         "circuit_short_name")
-    pits = stg_pit(raw_pit).drop("meeting_key")
+    pits = pit.drop("meeting_key", "_id", "_key")
     joined = (pits.join(sessions, "session_key")
-              .join(roster_rows(raw_drivers).drop("team_name"),
+              .join(roster_rows(drivers).drop("team_name"),
                     ["session_key", "driver_number"], "left"))
     return joined.select(
         "pit_stop_id", "year", "meeting_key", "session_key", "circuit_short_name",

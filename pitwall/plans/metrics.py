@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from pitwall.plans.aggregates import PAIR_KEYS, teammate_pairs
 from pitwall.plans.facts import session_rows
-from pitwall.plans.staging import stg_laps, stg_pit, stg_race_control
 
 # Regulation eras by year, bounds included; the last one is open-ended.
 ERAS = [
@@ -45,9 +44,9 @@ def season_positions(results: DataFrame) -> DataFrame:
                              F.rank().over(order).cast("bigint"))
 
 
-def points_progression(results: DataFrame, raw_sessions: DataFrame) -> DataFrame:
+def points_progression(results: DataFrame, sessions: DataFrame) -> DataFrame:
     """Running points per driver through each season, in race start order."""
-    starts = session_rows(raw_sessions).select(
+    starts = session_rows(sessions).select(
         "session_key", F.col("session_start"))
     rows = results.select("year", "driver_number", "session_key", "points").join(
         starts, "session_key", "left")
@@ -60,13 +59,12 @@ def points_progression(results: DataFrame, raw_sessions: DataFrame) -> DataFrame
         F.sum("points").over(running).alias("cumulative_points"))
 
 
-def personal_best_laps(raw_laps: DataFrame) -> DataFrame:
+def personal_best_laps(laps: DataFrame) -> DataFrame:
     """Flag laps equal to the driver's fastest time in the session.
 
     The minimum is a grouped aggregate joined back, not a window, so a hot
     session is pre-aggregated map-side and the join can be split by AQE.
     """
-    laps = stg_laps(raw_laps)
     pair = ["session_key", "driver_number"]
     best = laps.groupBy(*pair).agg(F.min("lap_time_seconds").alias("best"))
     out = laps.join(best, pair, "left")
@@ -76,9 +74,9 @@ def personal_best_laps(raw_laps: DataFrame) -> DataFrame:
         .alias("is_personal_best"))
 
 
-def pit_stop_sequence(pitstops: DataFrame, raw_sessions: DataFrame) -> DataFrame:
+def pit_stop_sequence(pitstops: DataFrame, sessions: DataFrame) -> DataFrame:
     """Stops of each driver in each race numbered in order, with totals."""
-    races = session_rows(raw_sessions).where(
+    races = session_rows(sessions).where(
         F.lower("session_type") == "race").select("session_key")
     stops = pitstops.join(races, "session_key", "left_semi")
     driver_race = Window.partitionBy("session_key", "driver_number")
@@ -178,14 +176,14 @@ def career_points_share(results: DataFrame) -> DataFrame:
                F.col("career_points") / F.col("field_points")).alias("points_share"))
 
 
-def safety_car_periods(raw_race_control: DataFrame) -> DataFrame:
+def safety_car_periods(race_control: DataFrame) -> DataFrame:
     """(session_key, period_start, period_end) from safety-car messages.
 
     A period opens at a 'DEPLOYED' message while none is open and closes at
     the next 'IN THIS LAP' or 'ENDING' message; an unclosed period has a NULL
     end. Messages per session are few, so the per-session window is small.
     """
-    msgs = stg_race_control(raw_race_control).where(
+    msgs = race_control.where(
         (F.lower("category") == SAFETY_CAR_CATEGORY)
         & F.col("event_time").isNotNull() & F.col("message").isNotNull())
     text = F.upper("message")
@@ -211,14 +209,13 @@ def safety_car_periods(raw_race_control: DataFrame) -> DataFrame:
                                  F.col("next_close").alias("period_end"))
 
 
-def flag_accurate_laps(raw_laps: DataFrame, raw_pit: DataFrame,
-                       raw_race_control: DataFrame) -> DataFrame:
+def flag_accurate_laps(laps: DataFrame, pit: DataFrame,
+                       race_control: DataFrame) -> DataFrame:
     """Laps usable for pace: not out-laps, not pit laps, not under safety car."""
-    laps = stg_laps(raw_laps, keep=("_key",))
     lap_key = ["session_key", "driver_number", "lap_number"]
-    pit_laps = stg_pit(raw_pit).select(*lap_key).distinct().withColumn(
+    pit_laps = pit.select(*lap_key).distinct().withColumn(
         "in_pit", F.lit(True))
-    periods = safety_car_periods(raw_race_control)
+    periods = safety_car_periods(race_control)
     under_sc = (laps.select("_key", "session_key", "lap_start_time").alias("l")
                 .join(periods.alias("p"),
                       (F.col("l.session_key") == F.col("p.session_key"))

@@ -202,3 +202,37 @@ STAGERS = {
     "sessions": stg_sessions,
     "meetings": stg_meetings,
 }
+
+
+# Raw version columns kept on staged frames that marts build from: marts
+# break ties between two current rows of one business key by version.
+VERSION_COLUMNS = ("_id", "_key")
+
+
+class StagedFeeds:
+    """Staged feeds with their version columns, by feed name.
+
+    Built lazily from raw feeds (a dict of frames by feed name, or any object
+    with one attribute per feed such as :class:`pitwall.sources.feeds.Feeds`),
+    or read from staged tables
+    written once by a full rebuild, so every mart over them skips the
+    current-version shuffle.
+    """
+
+    def __init__(self, raw=None, tables: dict[str, DataFrame] | None = None):
+        self._raw = raw
+        self._tables = dict(tables or {})
+
+    def __getattr__(self, feed: str) -> DataFrame:
+        if feed.startswith("_") or feed not in STAGERS:
+            raise AttributeError(feed)
+        if feed in self._tables:
+            return self._tables[feed]
+        raw = (self._raw[feed] if isinstance(self._raw, dict)
+               else getattr(self._raw, feed))
+        return STAGERS[feed](raw, keep=VERSION_COLUMNS)
+
+
+def without_versions(staged: DataFrame) -> DataFrame:
+    """A staged frame as published: the version columns dropped."""
+    return staged.drop(*VERSION_COLUMNS)

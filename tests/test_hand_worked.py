@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pitwall.plans import aggregates as agg
 from pitwall.plans import facts, metrics
+from pitwall.plans.staging import StagedFeeds
 from pitwall.schemas import FEEDS
 
 T0 = dt.datetime(2024, 5, 19, 13, 0)
@@ -48,8 +49,9 @@ def test_safety_car_periods_and_accurate_laps(spark):
         dict(session_key=1, date=None, category="SafetyCar", message="SAFETY CAR DEPLOYED"),
         dict(session_key=1, date=_minutes(1), category="Flag", message="DEPLOYED"),
     ])
-    periods = sorted((r.period_start, r.period_end)
-                     for r in metrics.safety_car_periods(rc).collect())
+    periods = sorted((r.period_start, r.period_end) for r in
+                     metrics.safety_car_periods(StagedFeeds({"race_control": rc})
+                                                .race_control).collect())
     assert periods == [(_minutes(10), _minutes(20)), (_minutes(30), None)]
 
     laps = _df(spark, "laps", [
@@ -64,8 +66,9 @@ def test_safety_car_periods_and_accurate_laps(spark):
         dict(session_key=1, driver_number=1, lap_number=8, date_start=None),
     ])
     pit = _df(spark, "pit", [dict(session_key=1, driver_number=1, lap_number=6)])
-    got = {r.lap_number: r.is_accurate
-           for r in metrics.flag_accurate_laps(laps, pit, rc).collect()}
+    s = StagedFeeds({"laps": laps, "pit": pit, "race_control": rc})
+    got = {r.lap_number: r.is_accurate for r in
+           metrics.flag_accurate_laps(s.laps, s.pit, s.race_control).collect()}
     assert got == {1: True, 2: False, 3: False, 4: True, 5: False, 6: False, 7: False,
                    8: True}
 
@@ -85,9 +88,10 @@ def test_two_pole_sitters_keep_one_row_each(spark):
         dict(session_key=5, driver_number=3, date=_minutes(1), position=3),
         dict(session_key=5, driver_number=3, date=_minutes(1), position=2),
     ])
-    drivers = _df(spark, "drivers", [])
+    s = StagedFeeds({"sessions": sessions, "laps": laps, "position": position,
+                     "drivers": _df(spark, "drivers", [])})
     rows = {r.driver_number: r for r in
-            facts.fct_qualifying(sessions, laps, position, drivers).collect()}
+            facts.fct_qualifying(s.sessions, s.laps, s.position, s.drivers).collect()}
     assert set(rows) == {1, 2, 3}
     assert all(r.pole_time == 79.5 for r in rows.values())
     assert rows[1].gap_to_pole_seconds == 0.5
@@ -125,9 +129,11 @@ def test_overlapping_stints_pick_highest_and_age_counts_from_start(spark):
              compound="HARD", tyre_age_at_start=None),
     ])
     sessions = _df(spark, "sessions", [dict(session_key=1, session_type="Race")])
+    s = StagedFeeds({"laps": laps, "sessions": sessions, "stints": stints,
+                     "weather": _df(spark, "weather", []),
+                     "drivers": _df(spark, "drivers", [])})
     out = {r.lap_number: (r.stint_number, r.tyre_compound, r.tyre_age, r.had_rain)
-           for r in facts.fct_lap_analysis(
-               laps, sessions, stints, _df(spark, "weather", []),
-               _df(spark, "drivers", [])).collect()}
+           for r in facts.fct_lap_analysis(s.laps, s.sessions, s.stints, s.weather,
+                                           s.drivers).collect()}
     assert out == {1: (1, "SOFT", 3, None), 10: (2, "HARD", 0, None),
                    11: (2, "HARD", 1, None), 30: (None, None, None, None)}

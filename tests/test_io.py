@@ -50,7 +50,7 @@ def test_land_slices_round_trip(spark, small, tmp_path):
         total += r.rows
         if r.session_type is None:
             assert "session=" not in r.uri
-    cur = jobs.current_session_slices(jobs.Feeds(spark, small))
+    cur = jobs.current_session_slices(read_feed(spark, small, "sessions"))
     want = (read_feed(spark, small, "laps").join(cur, "session_key")
             .where(F.col("slice_year").isNotNull()).count())
     assert total == want

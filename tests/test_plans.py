@@ -3,6 +3,7 @@
 import pytest
 
 from pitwall import jobs
+from pitwall.plans.staging import StagedFeeds
 from pitwall.sources.feeds import Feeds
 
 BUILDERS = {
@@ -28,7 +29,7 @@ def _plan(df) -> str:
 
 @pytest.mark.parametrize("name", sorted(BUILDERS))
 def test_no_python_or_pair_all_joins(spark, small, name):
-    plan = _plan(BUILDERS[name](Feeds(spark, small)))
+    plan = _plan(BUILDERS[name](StagedFeeds(Feeds(spark, small))))
     for word in FORBIDDEN:
         assert word not in plan, f"{name} plans {word}"
 
