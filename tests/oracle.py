@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -34,8 +35,11 @@ def _norm_value(v):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.isoformat()
-    if hasattr(v, "isoformat"):
+    if isinstance(v, dt.datetime):
         return v.isoformat()
+    if isinstance(v, dt.date):
+        # DuckDB hands dates to pandas as midnight timestamps.
+        return dt.datetime(v.year, v.month, v.day).isoformat()
     if hasattr(v, "tolist"):
         return tuple(v.tolist())
     if isinstance(v, (list, tuple)):
