@@ -44,4 +44,14 @@ def test_quality_report_agrees_with_check_queries(spark, odd):
         assert report[(r.model, "not_null", r.column_name)] == r.null_rows
     assert report[("stage_laps", "lap_times_positive", None)] == \
         jobs.build_check_lap_times_positive(spark, odd).count()
+    assert report[("fct_lap_analysis", "no_orphan_laps", None)] == \
+        jobs.build_check_no_orphan_laps(spark, odd).count()
+    assert report[("agg_season_standings", "points_non_negative", None)] == \
+        jobs.build_check_points_non_negative(spark, odd).count()
+    outside = {(r.model, r.column_name): 0 for r in
+               jobs.build_check_accepted_values(spark, odd).collect()}
+    for r in jobs.build_check_accepted_values(spark, odd).collect():
+        outside[(r.model, r.column_name)] += r.rows
+    for (model, column), rows in outside.items():
+        assert report[(model, "accepted_values", column)] == rows
     assert len(report) == 18 + 41 + 2 + 3
