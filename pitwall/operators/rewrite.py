@@ -17,6 +17,18 @@ def checkpoint_df(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def union_all(frames: list[DataFrame]) -> DataFrame:
+    """Union many frames by column name as a balanced tree.
+
+    Each union re-checks the plan it builds, so pairing halves keeps plan
+    construction near-linear in the number of frames instead of quadratic.
+    """
+    while len(frames) > 1:
+        frames = [frames[i].unionByName(frames[i + 1]) if i + 1 < len(frames)
+                  else frames[i] for i in range(0, len(frames), 2)]
+    return frames[0]
+
+
 def cluster_for_write(df: DataFrame, partition_cols: list[str],
                       sort_cols: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Arrange rows for a partitioned write.

@@ -14,6 +14,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.operators.rewrite import union_all
+
 # Columns declared unique, per model.
 UNIQUE_COLUMNS: list[tuple[str, str]] = [
     ("stage_laps", "lap_id"),
@@ -140,10 +142,7 @@ def _named(df: DataFrame, **labels: str) -> DataFrame:
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return union_all(frames)
 
 
 def check_unique_keys(models: Mapping[str, DataFrame]) -> DataFrame:
