@@ -7,7 +7,7 @@ checkpoint folder), replacing any earlier version, and return it read back.
 
 Run one from the command line::
 
-    spark-submit -m pitwall.jobs agg_season_standings /data/raw /data/warehouse
+    python -m pitwall.jobs agg_season_standings /data/raw /data/warehouse
 """
 
 from __future__ import annotations

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -72,7 +71,3 @@ def new_folder(spark: SparkSession, name: str) -> str:
 
 def join_path(*parts: str) -> str:
     return "/".join(p.rstrip("/") for p in parts if p)
-
-
-def exists_local(path: str) -> bool:
-    return os.path.exists(path.replace("file:", "", 1))

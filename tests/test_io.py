@@ -139,3 +139,14 @@ def test_pointer_snapshots_never_overwrite(spark, small, tmp_path):
     two = jobs.build_upsert_latest_objects(spark, small, base).count()
     assert one == two
     assert len([d for d in os.listdir(base) if d.startswith("snapshot=")]) == 2
+
+
+def test_observed_required_nulls_match_the_report(spark, odd):
+    from pitwall.sources.feeds import observe_required_nulls, required_null_report
+
+    laps = read_feed(spark, odd, "laps")
+    observed, obs = observe_required_nulls(laps, "laps", "laps_nulls_test")
+    assert observed.count() == laps.count()
+    report = {r.column_name: r.null_rows
+              for r in required_null_report(laps, "laps").collect()}
+    assert {k: v for k, v in obs.get.items() if v} == report
