@@ -132,32 +132,27 @@ def session_weather(weather: DataFrame) -> DataFrame:
 
 
 def lap_stints(laps: DataFrame, stints: DataFrame) -> DataFrame:
-    """Match each lap (by its ``_key``) to the stint holding it.
-
-    A keyed range join: equality on session and driver, then
-    ``lap_start <= lap_number <= lap_end`` as the residual condition. On
-    overlapping stints the highest stint number wins.
+    """Every lap (one row per ``_key``) with the tyre stint holding it.
+
+    One keyed left range join: equality on session and driver, then
+    ``lap_start <= lap_number <= lap_end`` as the residual condition, so laps
+    in no stint keep a row with NULL tyre columns. On overlapping stints the
+    highest stint number wins; a lap matches at most the few stints of its
+    driver in that race. The laps are shuffled once, by session and driver,
+    and the choice per lap is a top-1 on ``_key``.
     """
-    stints = stints.select(
-        "session_key", "driver_number", "stint_number", "lap_start", "lap_end",
-        "tyre_compound", "tyre_age_at_start")
-    lap_keys = laps.select("_key", "session_key", "driver_number", "lap_number")
-    matched = (lap_keys.alias("l")
-               .join(stints.alias("s"),
-                     (F.col("l.session_key") == F.col("s.session_key"))
-                     & (F.col("l.driver_number") == F.col("s.driver_number"))
-                     & F.col("l.lap_number").between(F.col("s.lap_start"),
-                                                     F.col("s.lap_end")))
-               .select(F.col("l._key").alias("_key"),
-                       F.col("l.lap_number").alias("lap_number"),
-                       "s.stint_number", "s.lap_start", "s.tyre_compound",
-                       "s.tyre_age_at_start"))
+    s = stints.select(
+        F.col("session_key").alias("__s"), F.col("driver_number").alias("__d"),
+        "stint_number", "lap_start", "lap_end", "tyre_compound", "tyre_age_at_start")
+    matched = laps.join(s, (F.col("session_key") == F.col("__s"))
+                        & (F.col("driver_number") == F.col("__d"))
+                        & F.col("lap_number").between(F.col("lap_start"),
+                                                      F.col("lap_end")), "left")
     best = top_per_group(matched, ["_key"], ["stint_number", "lap_start ASC",
                                              "tyre_compound ASC NULLS LAST"])
-    return best.select(
-        "_key", "tyre_compound", "stint_number",
-        (F.col("lap_number") - F.col("lap_start")
-         + F.coalesce("tyre_age_at_start", F.lit(0))).alias("tyre_age"))
+    return best.withColumn(
+        "tyre_age", F.col("lap_number") - F.col("lap_start")
+        + F.coalesce("tyre_age_at_start", F.lit(0)))
 
 
 def fct_lap_analysis(laps: DataFrame, sessions: DataFrame, stints: DataFrame,
@@ -167,9 +162,8 @@ def fct_lap_analysis(laps: DataFrame, sessions: DataFrame, stints: DataFrame,
         "session_key", F.col("season_year").alias("year"), "session_type",
         "circuit_short_name")
     laps = laps.join(sessions.select("session_key"), "session_key", "left_semi")
-    tyres = lap_stints(laps, stints)
     pair = ["session_key", "driver_number"]
-    joined = (laps.join(tyres, "_key", "left")
+    joined = (lap_stints(laps, stints)
               .join(sessions, "session_key")
               .join(session_weather(weather), "session_key", "left")
               .join(roster_rows(drivers).drop("team_name"), pair, "left"))
