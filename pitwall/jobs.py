@@ -60,73 +60,89 @@ def _publish(df: DataFrame, warehouse: str | None, name: str) -> DataFrame:
 # Staging views -------------------------------------------------------------
 
 def stage_sessions(spark, root):
+    """Current session records, renamed, with their length in minutes."""
     return stg.stg_sessions(_feeds(spark, root).sessions)
 
 
 def stage_meetings(spark, root):
+    """Current meeting records, renamed."""
     return stg.stg_meetings(_feeds(spark, root).meetings)
 
 
 def stage_drivers(spark, root):
+    """Current roster records with a hashed session-driver id."""
     return stg.stg_drivers(_feeds(spark, root).drivers)
 
 
 def stage_laps(spark, root):
+    """Current lap records, renamed, with a hashed lap id."""
     return stg.stg_laps(_feeds(spark, root).laps)
 
 
 def stage_stints(spark, root):
+    """Current tyre stints with their lap count."""
     return stg.stg_stints(_feeds(spark, root).stints)
 
 
 def stage_pit(spark, root):
+    """Current pit stops, renamed, with a hashed id."""
     return stg.stg_pit(_feeds(spark, root).pit)
 
 
 def stage_position(spark, root):
+    """Current running-position samples with a hashed id."""
     return stg.stg_position(_feeds(spark, root).position)
 
 
 def stage_weather(spark, root):
+    """Current weather samples with a rain flag and a compass point."""
     return stg.stg_weather(_feeds(spark, root).weather)
 
 
 def stage_championship_drivers(spark, root):
+    """Current driver championship state with points gained."""
     return stg.stg_championship_drivers(_feeds(spark, root).championship_drivers)
 
 
 def stage_car_data(spark, root):
+    """Current telemetry samples, renamed, with a hashed id."""
     return stg.stg_car_data(_feeds(spark, root).car_data)
 
 
 def stage_race_control(spark, root):
+    """Current race-control messages with a hashed id."""
     return stg.stg_race_control(_feeds(spark, root).race_control)
 
 
 # Dimensions ----------------------------------------------------------------
 
 def build_dim_drivers(spark, root, warehouse=None):
+    """Publish the driver dimension: latest roster entry per car number."""
     return _publish(dims.dim_drivers(_staged(spark, root).drivers), warehouse,
                     "dim_drivers")
 
 
 def build_dim_teams(spark, root, warehouse=None):
+    """Publish the team dimension: latest colour per exact team name."""
     return _publish(dims.dim_teams(_staged(spark, root).drivers), warehouse,
                     "dim_teams")
 
 
 def build_dim_constructors(spark, root, warehouse=None):
+    """Publish the team dimension under constructor names."""
     return _publish(dims.dim_constructors(_staged(spark, root).drivers), warehouse,
                     "dim_constructors")
 
 
 def build_dim_circuits(spark, root, warehouse=None):
+    """Publish the circuit dimension from each circuit's newest session."""
     f = _staged(spark, root)
     return _publish(dims.dim_circuits(f.sessions, f.meetings), warehouse,
                     "dim_circuits")
 
 
 def build_dim_seasons(spark, root, warehouse=None):
+    """Publish the season dimension: meetings, rounds and date span."""
     return _publish(dims.dim_seasons(_staged(spark, root).meetings), warehouse,
                     "dim_seasons")
 
@@ -151,53 +167,63 @@ def pitstops(f: stg.StagedFeeds) -> DataFrame:
 
 
 def build_fct_race_results(spark, root, warehouse=None):
+    """Publish race results per race and driver."""
     return _publish(race_results(_staged(spark, root)), warehouse, "fct_race_results")
 
 
 def build_fct_qualifying(spark, root, warehouse=None):
+    """Publish qualifying results per session and driver."""
     return _publish(qualifying_results(_staged(spark, root)), warehouse,
                     "fct_qualifying")
 
 
 def build_fct_lap_analysis(spark, root, warehouse=None):
+    """Publish every lap with tyre stint, tyre age and session weather."""
     return _publish(lap_analysis(_staged(spark, root)), warehouse, "fct_lap_analysis")
 
 
 def build_fct_pitstops(spark, root, warehouse=None):
+    """Publish every pit stop with session context and driver names."""
     return _publish(pitstops(_staged(spark, root)), warehouse, "fct_pitstops")
 
 
 # Aggregates ----------------------------------------------------------------
 
 def build_agg_season_standings(spark, root, warehouse=None):
+    """Publish season standings per year, driver and team."""
     results = race_results(_staged(spark, root))
     return _publish(agg.agg_season_standings(results), warehouse,
                     "agg_season_standings")
 
 
 def build_agg_team_standings(spark, root, warehouse=None):
+    """Publish team standings per year."""
     results = race_results(_staged(spark, root))
     return _publish(agg.agg_team_standings(results), warehouse, "agg_team_standings")
 
 
 def build_agg_career_stats(spark, root, warehouse=None):
+    """Publish career totals per driver number and name."""
     f = _staged(spark, root)
     return _publish(agg.agg_career_stats(race_results(f), qualifying_results(f)),
                     warehouse, "agg_career_stats")
 
 
 def build_agg_era_comparison(spark, root, warehouse=None):
+    """Publish the yearly field comparison, ordered by year."""
     results = race_results(_staged(spark, root))
     out = _publish(agg.agg_era_comparison(results), warehouse, "agg_era_comparison")
     return out.orderBy("year")
 
 
 def build_agg_head_to_head(spark, root, warehouse=None):
+    """Publish teammate finishing records per year and pair."""
     results = race_results(_staged(spark, root))
     return _publish(agg.agg_head_to_head(results), warehouse, "agg_head_to_head")
 
 
 def build_agg_tyre_strategy(spark, root, warehouse=None):
+    """Publish race stint pace with each driver's compound sequence."""
     laps = lap_analysis(_staged(spark, root))
     return _publish(agg.agg_tyre_strategy(laps), warehouse, "agg_tyre_strategy")
 
@@ -205,42 +231,51 @@ def build_agg_tyre_strategy(spark, root, warehouse=None):
 # Derived metrics ------------------------------------------------------------
 
 def build_season_positions(spark, root):
+    """Championship order per season, summed across teams."""
     return metrics.season_positions(race_results(_staged(spark, root)))
 
 
 def build_points_progression(spark, root):
+    """Running season points per driver, race by race."""
     f = _staged(spark, root)
     return metrics.points_progression(race_results(f), f.sessions)
 
 
 def build_personal_best_laps(spark, root):
+    """Every current lap flagged when it equals the driver's session best."""
     return metrics.personal_best_laps(_staged(spark, root).laps)
 
 
 def build_pit_stop_sequence(spark, root):
+    """Race pit stops numbered per driver, with count and stationary time."""
     f = _staged(spark, root)
     return metrics.pit_stop_sequence(pitstops(f), f.sessions)
 
 
 def build_teammate_duels(spark, root):
+    """Teammate duels with qualifying wins and points advantage."""
     f = _staged(spark, root)
     return metrics.teammate_duels(race_results(f), qualifying_results(f))
 
 
 def build_era_rates(spark, root):
+    """Rate metrics per regulation era."""
     return metrics.era_rates(race_results(_staged(spark, root)))
 
 
 def build_career_points_share(spark, root):
+    """Each driver's career points over all points in their races."""
     return metrics.career_points_share(race_results(_staged(spark, root)))
 
 
 def build_flag_accurate_laps(spark, root):
+    """Every current lap flagged usable for pace analysis or not."""
     f = _staged(spark, root)
     return metrics.flag_accurate_laps(f.laps, f.pit, f.race_control)
 
 
 def build_tyre_degradation(spark, root):
+    """Race pace per compound and tyre-age band with the loss to fresh tyres."""
     f = _staged(spark, root)
     return metrics.tyre_degradation(
         lap_analysis(f), metrics.flag_accurate_laps(f.laps, f.pit, f.race_control))
@@ -273,40 +308,48 @@ def check_models(s: stg.StagedFeeds) -> dict[str, DataFrame]:
 
 
 def build_check_unique_keys(spark, root):
+    """Repeated values of every declared unique column."""
     return quality.check_unique_keys(check_models(_staged(spark, root)))
 
 
 def build_check_required_not_null(spark, root):
+    """NULL counts of declared required columns that have any."""
     return quality.check_required_not_null(check_models(_staged(spark, root)))
 
 
 def build_check_accepted_values(spark, root):
+    """Session types and compass points outside their accepted sets."""
     f = _feeds(spark, root)
     return quality.check_accepted({"stage_sessions": stg.stg_sessions(f.sessions),
                                    "stage_weather": stg.stg_weather(f.weather)})
 
 
 def build_check_lap_times_positive(spark, root):
+    """Current laps with a lap time of zero or less."""
     return quality.check_lap_times_positive(stg.stg_laps(_feeds(spark, root).laps))
 
 
 def build_check_no_orphan_laps(spark, root):
+    """Race laps without a race-result row."""
     f = _staged(spark, root)
     return quality.check_no_orphan_laps(lap_analysis(f), race_results(f))
 
 
 def build_check_points_non_negative(spark, root):
+    """Season standings rows with negative points."""
     results = race_results(_staged(spark, root))
     return quality.check_points_non_negative(agg.agg_season_standings(results))
 
 
 def build_check_points_monotonic(spark, root):
+    """Races after which a driver's running points fell."""
     f = _staged(spark, root)
     return quality.check_points_monotonic(
         metrics.points_progression(race_results(f), f.sessions))
 
 
 def build_check_relationships(spark, root):
+    """Child keys with no parent row, per declared relation."""
     s = _staged(spark, root)
     return quality.check_relationships({
         "stage_laps": stg.without_versions(s.laps),
@@ -320,6 +363,7 @@ def build_check_relationships(spark, root):
 
 
 def build_quality_report(spark, root):
+    """Every declared check with its failure count."""
     return quality.quality_report(check_models(_staged(spark, root)))
 
 
@@ -336,17 +380,20 @@ def default_as_of(f: Feeds):
 
 
 def build_recent_sessions(spark, root, as_of=None, hours=sess.EXPORT_LOOKBACK_HOURS):
+    """Sessions started within the lookback, newest first."""
     f = _feeds(spark, root)
     return sess.recent_sessions(f.sessions, as_of if as_of is not None
                                 else default_as_of(f), hours)
 
 
 def build_sessions_on_day(spark, root, day=None):
+    """Session rows starting on one UTC day (default: the newest start's)."""
     f = _feeds(spark, root)
     return sess.sessions_on_day(f.sessions, day if day is not None else latest_start(f))
 
 
 def build_session_phase(spark, root, as_of=None):
+    """Live and finished flags of current sessions at one instant."""
     f = _feeds(spark, root)
     return sess.session_phase(f.sessions, as_of if as_of is not None
                               else default_as_of(f))
@@ -494,6 +541,7 @@ def write_pointer_snapshot(pointer: DataFrame, base: str) -> DataFrame:
 
 
 def build_read_current_objects(spark, root):
+    """Object-log rows of the latest successful run of each slice."""
     objects = _feeds(spark, root).ingest_objects()
     return manifest.read_current_objects(objects,
                                          manifest.upsert_latest_objects(None, objects))
