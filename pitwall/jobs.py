@@ -228,6 +228,11 @@ def build_agg_tyre_strategy(spark, root, warehouse=None):
     return _publish(agg.agg_tyre_strategy(laps), warehouse, "agg_tyre_strategy")
 
 
+def build_stint_pace_gap(spark, root):
+    """Race stint pace against the median stint on the same compound."""
+    return agg.stint_pace_gap(agg.agg_tyre_strategy(lap_analysis(_staged(spark, root))))
+
+
 # Derived metrics ------------------------------------------------------------
 
 def build_season_positions(spark, root):
