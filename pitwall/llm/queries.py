@@ -9,7 +9,18 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import archive, byte_bpe, sharding, simhash, token_files
+from pitwall.llm import (
+    archive,
+    byte_bpe,
+    decontamination,
+    languages,
+    line_dedup,
+    line_labels,
+    sharding,
+    simhash,
+    token_files,
+    toxicity,
+)
 from pitwall.session import new_folder
 
 
@@ -72,3 +83,41 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
         archive.base32_sha1(F.col("payload")).alias("payload_digest"),
         archive.header_value("WARC-Type").alias("record_type"),
         refers_to.cast("long").alias("refers_to"))
+
+
+def judged_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Count words, symbols and repeats of all documents and decide which to keep."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, sf_dir, "labels").select("doc_id", "quality")
+    return line_labels.judge(docs, line_labels.fit(docs.join(labels, "doc_id"))).drop("text")
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Predict the languages of all documents; a quarter is held out of the fit."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text", "lang")
+    model = languages.fit(docs.where(~held_out))
+    found = languages.detect(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "languages")
+
+
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score all documents for toxicity; a fifth is held out of the fit."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, sf_dir, "labels").where(~held_out)
+    scored = toxicity.score(docs, toxicity.fit(docs, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Drop lines that repeat an earlier one from all documents."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(docs)
+
+
+def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Find the benchmark items that documents hold."""
+    return decontamination.find_passages(_table(spark, sf_dir, "documents"),
+                                         _table(spark, sf_dir, "benchmark"))
