@@ -27,16 +27,25 @@ from pitwall.llm.components import stored
 #: More benchmark words than this are refused: their vectors go to every task.
 MOST_WORDS = 1_000_000
 WORD = re.compile(r"[^\W_]+")
+ASCII_WORDS = {i: " " for i in range(128) if not chr(i).isalnum()}
 BLOCK = 8  # words that are summed up first; windows consist of whole blocks
 PASSAGE = 64  # words in a passage of the decomposition
-DIMENSIONS = 128
-OVERSAMPLING = 16
+DIMENSIONS = 104
+OVERSAMPLING = 8
+#: Words in more than this share of passages do not tell passages apart: weight 0.
+COMMON = 0.4
 #: Cosine from which a window and an item are compared word by word.
-CLOSE = 0.55
+CLOSE = 0.45
 #: Share of an item's words that a copy has in order, and a reworded passage.
 COPY, REWORDED = 0.8, 0.6
 
 
+def split_words(text: str | None) -> list[str]:
+    """The runs of letters and digits in a text, in lower case."""
+    text = (text or "").lower()
+    return text.translate(ASCII_WORDS).split() if text.isascii() else WORD.findall(text)
+
+
 class Item:
     """A benchmark item as word numbers, and those of its answer."""
 
@@ -48,11 +57,12 @@ class Item:
 
     def common(self, words: list[int], least: float = 0.0) -> float:
         """Share of the item in its longest common subsequence with ``words``; 0 if
-        they have too few of its words to reach the share ``least``."""
+        they miss too many of its words to reach the share ``least``."""
         size = len(self.words)
-        places = [place for word in words if (place := self.where.get(word))]
-        if len(places) < least * size:
+        missing = len(self.where) - len(self.where.keys() & words)
+        if missing > (1 - least) * size:
             return 0.0
+        places = [place for word in words if (place := self.where.get(word))]
         full = (1 << size) - 1
         free = full
         for place in places:
@@ -62,7 +72,7 @@ class Item:
 
 
 def joined(docs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """All benchmark words in some documents, and the number of the passage of each."""
+    """All numbered words in some documents, and the number of the passage of each."""
     passages = [-(-len(doc) // PASSAGE) for doc in docs]
     firsts = np.cumsum([0, *passages[:-1]]) * PASSAGE
     words = np.concatenate(docs)
@@ -106,11 +116,12 @@ def word_vectors(words: DataFrame, n_words: int) -> np.ndarray:
     counts = passage_counts(words, n_words)
     weights = np.log((counts[0] + 1) / (counts + 1))
     weights[0] = 0  # words that are not in the benchmark
+    weights[counts > COMMON * counts[0]] = 0
     random = np.random.default_rng(7).standard_normal((n_words, DIMENSIONS + OVERSAMPLING))
     weighted = (weights[:, None] * random).astype(np.float32)
 
     def add(total: np.ndarray, docs: list[np.ndarray]) -> None:
-        held, passage = joined(docs)
+        held, passage = joined([np.where(weights[doc] > 0, doc, 0) for doc in docs])
         for first in range(0, int(passage[-1]) + 1 if len(held) else 0, 1000):
             start, end = np.searchsorted(passage, [first, first + 1000])
             if start == end:
@@ -137,7 +148,7 @@ class Searcher:
     """Compares the windows of documents with all items of similar length."""
 
     def __init__(self, items: list[Item], vectors: np.ndarray):
-        self.vectors = vectors
+        self.vectors, self.telling = vectors, vectors.any(axis=1)
         self.by_size: dict[int, tuple[list[Item], np.ndarray]] = {}
         for item in items:
             size = 2 * BLOCK
@@ -154,31 +165,37 @@ class Searcher:
 
     def matches(self, doc: np.ndarray) -> list[tuple[int, int, float, bool]]:
         """Item, first word of the passage, common share and whether it is a copy."""
-        at = np.flatnonzero(doc)
+        at = np.flatnonzero(self.telling[doc])
         if not len(at):
             return []
-        so_far = np.zeros((-(-len(doc) // BLOCK) + 1, self.vectors.shape[1]), np.float32)
+        blocks = -(-len(doc) // BLOCK)
+        windows = np.zeros((blocks + 1, self.vectors.shape[1]), np.float32)
         for start in range(0, len(at), 20_000):
             words = at[start:start + 20_000]
             starts = np.flatnonzero(np.diff(words // BLOCK, prepend=-1))
-            so_far[words[starts] // BLOCK + 1] += np.add.reduceat(self.vectors[doc[words]], starts)
-        so_far = np.cumsum(so_far, axis=0, dtype=np.float64)
-        found = []
-        for size, (group, places) in self.by_size.items():
-            step = size // BLOCK // 2
-            first = np.arange(0, len(so_far) - 1, step)
-            last = np.minimum(first + 2 * step, len(so_far) - 1)
-            windows = (so_far[last] - so_far[first]).astype(np.float32)
-            close = windows @ places.T >= CLOSE * self._length(windows)
+            windows[words[starts] // BLOCK] += np.add.reduceat(self.vectors[doc[words]], starts)
+        windows = windows[:-1] + windows[1:]
+        found, size = [], 2 * BLOCK
+        while size <= max(self.by_size):
+            if size > 2 * BLOCK:  # two neighbours of half the size, from every other place
+                after = windows[2::2]
+                windows = windows[::2].copy()
+                windows[:len(after)] += after
+            group, places = self.by_size.get(size, ([], windows[:0]))
+            cosines = windows @ places.T / self._length(windows)
+            close = cosines >= CLOSE  # and of neighbours, which overlap, the closest
+            close[1:] &= cosines[1:] >= cosines[:-1]
+            close[:-1] &= cosines[:-1] >= cosines[1:]
             best: dict[int, tuple[int, int, float, bool]] = {}
             for window, i in np.argwhere(close).tolist():
-                item, start = group[i], max(0, int(first[window]) * BLOCK - size // 2)
-                words = doc[start:last[window] * BLOCK + size // 2].tolist()
+                item, start = group[i], max(0, (2 * window - 3) * size // 4)
+                words = doc[start:(2 * window + 7) * size // 4].tolist()
                 share = item.common(words, REWORDED)
                 if share >= COPY or share >= REWORDED and item.answer.issubset(words):
                     if i not in best or share > best[i][2]:
                         best[i] = item.item_id, start, share, share >= COPY
             found += best.values()
+            size *= 2
         return found
 
 
@@ -188,12 +205,12 @@ def read_items(benchmark: DataFrame, item_id: str, text: str,
     columns = [F.col(item_id).cast("long"), F.col(text), F.col(answer) if answer else F.lit(None)]
     rows, total = [], 0
     for row in benchmark.select(*columns).toLocalIterator():
-        words = WORD.findall((row[1] or "").lower())
+        words = split_words(row[1])
         total += len(words)
         if total > MOST_WORDS:
             raise ValueError(f"the benchmark has more than {MOST_WORDS} words; check it in parts")
         if words:
-            rows.append((row[0], words, WORD.findall((row[2] or "").lower())))
+            rows.append((row[0], words, split_words(row[2])))
     known = sorted({w for _, words, answer in rows for w in words + answer})
     return rows, {w: i + 1 for i, w in enumerate(known)}
 
@@ -217,8 +234,8 @@ def find_passages(df: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", t
         return df.sparkSession.createDataFrame([], schema)
 
     def number(part: pa.RecordBatch) -> list:
-        return [[np.array([numbers.get(w, 0) for w in WORD.findall((t or "").lower())],
-                          "<i4").tobytes() for t in part.column("text").to_pylist()]]
+        return [[np.array([numbers.get(w, 0) for w in split_words(t)], "<i4").tobytes()
+                 for t in part.column("text").to_pylist()]]
 
     docs = df.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     words = stored(append_columns(docs, "words binary", number).drop("text"), "document-words")
