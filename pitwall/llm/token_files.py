@@ -36,7 +36,9 @@ MAGIC = b"TOKF"
 #: A file is closed once it holds this many ids.
 FILE_TOKENS = 4_000_000
 #: Encoded words that a Python worker remembers.
-MEMO_SIZE = 200_000
+MEMO_SIZE = 400_000
+#: Words that the tokenizer gets in one call, which costs less than one by one.
+TOGETHER = 32
 MANIFEST = "part int, file int, path string, n_docs long, n_tokens long"
 
 
@@ -61,6 +63,23 @@ class WordEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, self.dtype).tobytes() for e in found]
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        groups = [words[i:i + TOGETHER] for i in range(0, len(words), TOGETHER)]
+        encoded: list[bytes] = []
+        for group, found in zip(groups, self.tokenizer.encode_batch(
+                [" ".join(group) for group in groups], add_special_tokens=False), strict=True):
+            ids, at, firsts = np.array(found.ids, self.dtype), 0, []
+            for word in group:
+                tokens = map(found.char_to_token, range(at, at + len(word)))
+                firsts.append(next((token for token in tokens if token is not None), None))
+                at += len(word) + 1
+            end, parts = len(ids), []
+            for first in reversed(firsts):  # None: a word without tokens
+                parts.append(b"" if first is None else ids[first:end].tobytes())
+                end = end if first is None else first
+            encoded += reversed(parts)
+        return encoded
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         if not self.by_word:
             return [ids + self.end for ids in self._encode([t or "" for t in texts])]
@@ -68,7 +87,7 @@ class WordEncoder:
         if len(self.memo) > MEMO_SIZE:
             self.memo.clear()
         new = [w for w in set().union(*split) if w not in self.memo]
-        self.memo.update(zip(new, self._encode(new), strict=True))
+        self.memo.update(zip(new, self._encode_words(new), strict=True))
         return [b"".join(map(self.memo.__getitem__, words)) + self.end for words in split]
 
 
