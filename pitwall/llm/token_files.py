@@ -16,6 +16,7 @@ behind is never read.
 from __future__ import annotations
 
 import json
+import os
 import struct
 import uuid
 from collections.abc import Iterator
@@ -36,7 +37,7 @@ MAGIC = b"TOKF"
 #: A file is closed once it holds this many ids.
 FILE_TOKENS = 4_000_000
 #: Encoded words that a Python worker remembers.
-MEMO_SIZE = 400_000
+MEMO_SIZE = 600_000
 #: Words that the tokenizer gets in one call, which costs less than one by one.
 TOGETHER = 32
 MANIFEST = "part int, file int, path string, n_docs long, n_tokens long"
@@ -50,6 +51,7 @@ class WordEncoder:
     """
 
     def __init__(self, tokenizer_file: bytes, end_id: int | None, by_word: bool):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already has a task on each core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_buffer(tokenizer_file)
