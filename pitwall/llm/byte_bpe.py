@@ -30,6 +30,7 @@ NO_RANK = np.iinfo(np.int64).max
 #: Pieces with more bytes are merged with a heap: their matrix rows would need
 #: time that grows with the square of the length.
 LONGEST_ROW = 256
+MATRIX_CELLS = 200_000
 #: Encoded pieces that a Python worker remembers.
 MEMO_SIZE = 200_000
 
@@ -114,8 +115,9 @@ class ByteBPE:
             else:
                 buckets.setdefault((len(piece) + 3) // 4 * 4, []).append(i)
         for width, members in buckets.items():
-            for start in range(0, len(members), 20_000):
-                self._merge_rows(pieces, members[start:start + 20_000], width, out)
+            rows = MATRIX_CELLS // width
+            for start in range(0, len(members), rows):
+                self._merge_rows(pieces, members[start:start + rows], width, out)
         return out
 
     def _merge_rows(self, pieces: list[bytes], rows: list[int], width: int,
