@@ -164,19 +164,21 @@ def repeated_words(words: list[bytes]) -> int:
     return int(inside.sum())
 
 
-def fit(labelled: DataFrame, text: str = "text", good: str = "quality",
+def fit(docs: DataFrame, labels: DataFrame, text: str = "text", good: str = "quality",
         doc_id: str = "doc_id") -> LineField:
-    """The field for texts whose column ``good`` is 1 or 0.
+    """The field for texts whose label in the column ``good`` is 1 or 0.
 
-    It uses at most ``FIT_TEXTS`` texts of each label, picked by a hash of
-    their id, and the first ``FIT_LINES`` lines of each; null labels are left out.
+    It uses about ``FIT_TEXTS`` texts of each label, picked by a hash of their
+    id, and the first ``FIT_LINES`` lines of each; null labels are left out.
     """
-    known = labelled.where(F.col(good).isin(0, 1))
+    known = labels.select(doc_id, good).where(F.col(good).isin(0, 1))
     counts = {row[0]: row[1] for row in known.groupBy(good).count().collect()}
     place = F.pmod(F.xxhash64(F.col(doc_id)), F.lit(1_000_000))
     chosen = [place < 1_000_000 * FIT_TEXTS // max(1, counts.get(label, 0)) for label in (0, 1)]
-    rows = (known.where(F.when(F.col(good) == 0, chosen[0]).otherwise(chosen[1]))
-                 .select(F.slice(F.split(text, "\n"), 1, FIT_LINES).alias("lines"), good))
+    known = known.where(F.when(F.col(good) == 0, chosen[0]).otherwise(chosen[1]))
+    # The chosen labels are few whatever the size of the corpus, so texts stay where they are.
+    rows = docs.select(doc_id, text).join(F.broadcast(known), doc_id).select(
+        F.slice(F.split(text, "\n"), 1, FIT_LINES).alias("lines"), good)
     texts = [(read_lines("\n".join(lines or [""]))[1], label) for lines, label in rows.collect()]
     return fit_field(texts)
 

@@ -88,8 +88,8 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def judged_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count words, symbols and repeats of all documents and decide which to keep."""
     docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
-    labels = _table(spark, sf_dir, "labels").select("doc_id", "quality")
-    return line_labels.judge(docs, line_labels.fit(docs.join(labels, "doc_id"))).drop("text")
+    field = line_labels.fit(docs, _table(spark, sf_dir, "labels"))
+    return line_labels.judge(docs, field).drop("text")
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

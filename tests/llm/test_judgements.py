@@ -50,7 +50,7 @@ def test_junk_lines_are_told_from_sentences(spark):
              for i in range(20)] + [("\n".join([good, junk, junk + str(i), junk]), 0) for i in range(20)]
     labelled = spark.createDataFrame([(i, *row) for i, row in enumerate(texts)],
                                      "doc_id long, text string, quality int")
-    field = line_labels.fit(labelled)
+    field = line_labels.fit(labelled.drop("quality"), labelled)
     rng = random.Random(2)
     lines = [["".join(rng.choices("abcdefgh", k=5)) for _ in range(9)] for _ in range(9)]
     docs = documents(spark, ["\n".join(" ".join(line) + "." for line in lines),
