@@ -122,7 +122,7 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text", toxic: str = "to
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
     known = known.where(place < 1_000_000 * FIT_TEXTS // max(1, known.count()))
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    sample = stored(texts.join(known, "doc_id").select(
+    sample = stored(texts.join(F.broadcast(known), "doc_id").select(
         F.coalesce("text", F.lit("")).alias("text"), "toxic",
         F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(10)).alias("part")), "toxicity-sample")
     insults = frozenset(INSULTS).union(learn_insults(sample.where("part < 4")))
