@@ -530,7 +530,9 @@ def read_pointer(spark, base: str) -> DataFrame | None:
     """The newest snapshot of a pointer table, or None before the first."""
     try:
         snaps = spark.read.parquet(base)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     newest = snaps.select(F.max("snapshot")).scalar()
     return snaps.where(F.col("snapshot") == newest).drop("snapshot")
@@ -563,9 +565,10 @@ def build_export_recent_sessions(spark, root, out_root=None, as_of=None,
     selected, skipped = export.selected_sessions(recent)
     export.report_skipped(skipped)
     out = out_root or new_folder(spark, "export")
-    feeds = {name: getattr(f, name) for name in
-             export.SESSION_COLLECTIONS + export.MEETING_COLLECTIONS}
-    per_session = export.export_sessions(feeds, selected, out)
+    feeds = f.present()
+    per_session = export.export_sessions(
+        {k: v for k, v in feeds.items() if k not in export.MEETING_COLLECTIONS},
+        selected, out)
     per_meeting = export.export_meetings(feeds, selected, out)
     return per_session.unionByName(per_meeting)
 
@@ -594,7 +597,7 @@ def ingest_feed_batch(batch: DataFrame, root: str, source: str, dataset: str,
     else:
         status = "success"
         uri = landing.slice_path(root, source, dataset, year, round_, session_type,
-                                 run_id)
+                                 run_id) + "/part-000.parquet"
         rows = landing.land_parquet(batch, uri)
         message = None
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)

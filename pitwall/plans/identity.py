@@ -62,7 +62,31 @@ def unmapped_ids(records: DataFrame, crosswalk: DataFrame, entity: str, id_col:
 
 def union_at_cutover(older: DataFrame, newer: DataFrame, year_col: str,
                      cutover_year: int) -> DataFrame:
-    """Older provider's rows before the cut-over year, newer provider's from it."""
-    return (older.where(F.col(year_col) < cutover_year)
-            .unionByName(newer.where(F.col(year_col) >= cutover_year),
+    """Older provider's rows before the cut-over year, newer provider's from it.
+
+    Rows without a year belong to neither side and are kept from both.
+    """
+    unknown = F.col(year_col).isNull()
+    return (older.where(unknown | (F.col(year_col) < cutover_year))
+            .unionByName(newer.where(unknown | (F.col(year_col) >= cutover_year)),
                          allowMissingColumns=True))
+
+
+def unmapped_uses(uses: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Ids that are used in a year for which the crosswalk has no valid entry.
+
+    ``uses`` has (entity, provider_id, year), one row per use; ``crosswalk`` has
+    (entity, provider_id, valid_from, valid_to) in years, both ends included and
+    a NULL end open. A use without a year is never mapped.
+    """
+    valid = crosswalk.select(F.col("entity").alias("e"), F.col("provider_id").alias("p"),
+                             "valid_from", "valid_to")
+    covered = ((F.col("entity") == F.col("e")) & (F.col("provider_id") == F.col("p"))
+               & F.col("year").isNotNull()
+               & (F.col("valid_from").isNull() | (F.col("year") >= F.col("valid_from")))
+               & (F.col("valid_to").isNull() | (F.col("year") <= F.col("valid_to"))))
+    # Uses are counted per year first, so a busy id joins as a few rows.
+    yearly = uses.groupBy("entity", "provider_id", "year").agg(F.count("*").alias("n"))
+    return (yearly.join(valid, covered, "left_anti").groupBy("entity", "provider_id")
+            .agg(F.sum("n").alias("uses"), F.min("year").cast("bigint").alias("first_year"),
+                 F.max("year").cast("bigint").alias("last_year")))

@@ -80,20 +80,19 @@ def upsert_latest_objects(current: DataFrame | None, updates: DataFrame) -> Data
     ups = updates.where(F.col("status") == "success").select(
         *SLICE_KEYS, F.col("run_id").alias("latest_ingest_run_id"), "uri",
         "row_count", "checksum", F.col("logged_at").alias("updated_at"))
-    rows = _norm(ups).withColumn("_stored", F.lit(1))
+    rows = _norm(ups).withColumn("_new", F.lit(1))
     if current is not None:
         rows = _norm(current.select(*LATEST_OBJECTS.fieldNames())).withColumn(
-            "_stored", F.lit(0)).unionByName(rows)
+            "_new", F.lit(0)).unionByName(rows)
+    # The stored entry comes first, so its key values stay and updates win.
     # Grouped max_by/min_by aggregate partially on the map side, so a slice
     # logged a huge number of times is not gathered whole into one task.
-    last_order = F.struct("_stored", "updated_at", "latest_ingest_run_id", "uri")
-    first_order = F.struct((1 - F.col("_stored")).alias("s"), "updated_at",
-                           "latest_ingest_run_id", "uri")
+    order = F.struct("_new", "updated_at", "latest_ingest_run_id", "uri")
     payload = F.struct("latest_ingest_run_id", "uri", "row_count", "checksum",
                        "updated_at")
     merged = rows.groupBy(*_MATCH).agg(
-        F.max_by(payload, last_order).alias("v"),
-        F.min_by(F.struct("round", "session_type"), first_order).alias("k"))
+        F.max_by(payload, order).alias("v"),
+        F.min_by(F.struct("round", "session_type"), order).alias("k"))
     return merged.select(
         "source", "dataset", "year", F.col("k.round").alias("round"),
         F.col("k.session_type").alias("session_type"), "v.latest_ingest_run_id",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from pitwall.operators.rewrite import cluster_for_write
 from pitwall.schemas import FEEDS, INGEST_OBJECTS, required_columns
@@ -23,6 +24,17 @@ def read_feed(spark: SparkSession, root: str, feed: str) -> DataFrame:
     return spark.read.schema(FEEDS[feed]).parquet(feed_path(root, feed))
 
 
+def read_delivered(spark: SparkSession, root: str, feed: str) -> DataFrame:
+    """A feed with only those columns that its stored files have.
+
+    ``read_feed`` fills a missing column with NULLs; a contract check needs to
+    see that it is missing.
+    """
+    stored = set(spark.read.parquet(feed_path(root, feed)).columns)
+    return read_feed(spark, root, feed).select(
+        *[name for name in FEEDS[feed].fieldNames() if name in stored])
+
+
 def read_ingest_objects(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(INGEST_OBJECTS).parquet(
         f"{root.rstrip('/')}/ingest_objects.parquet")
@@ -40,6 +52,17 @@ class Feeds:
             raise AttributeError(feed)
         return read_feed(self.spark, self.root, feed)
 
+    def present(self) -> dict[str, DataFrame]:
+        """Every feed that has a table in the folder."""
+        found = {}
+        for feed in FEEDS:
+            try:
+                found[feed] = read_feed(self.spark, self.root, feed)
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
+        return found
+
     def ingest_objects(self) -> DataFrame:
         return read_ingest_objects(self.spark, self.root)
 

@@ -41,8 +41,17 @@ def test_resolve_by_validity_range_against_brute_force(spark):
 
 
 def test_union_at_cutover(spark):
-    older = spark.createDataFrame([(2017, "a"), (2018, "a")], "year long, src string")
+    older = spark.createDataFrame([(2017, "a"), (2018, "a"), (None, "c")], "year long, src string")
     newer = spark.createDataFrame([(2017, "b"), (2018, "b")], "year long, src string")
-    got = sorted(tuple(r) for r in identity.union_at_cutover(older, newer, "year",
-                                                             2018).collect())
-    assert got == [(2017, "a"), (2018, "b")]
+    got = {tuple(r) for r in identity.union_at_cutover(older, newer, "year", 2018).collect()}
+    assert got == {(2017, "a"), (2018, "b"), (None, "c")}
+
+
+def test_unmapped_uses_are_counted_by_id(spark):
+    uses = spark.createDataFrame(
+        [("driver", "1", 2024), ("driver", "1", 2026), ("driver", "1", 2025), ("driver", "1", None),
+         ("team", "1", 2023), ("driver", "2", 2030)], "entity string, provider_id string, year long")
+    crosswalk = spark.createDataFrame([("driver", "1", 2020, 2024), ("driver", "2", 2020, None)],
+                                      "entity string, provider_id string, valid_from long, valid_to long")
+    got = {tuple(r) for r in identity.unmapped_uses(uses, crosswalk).collect()}
+    assert got == {("driver", "1", 3, 2025, 2026), ("team", "1", 1, 2023, 2023)}

@@ -2,15 +2,17 @@
 
 import datetime as dt
 import glob
+import hashlib
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from pitwall import jobs
 from pitwall.schemas import FEEDS, required_columns
 from pitwall.sources import export, landing
-from pitwall.sources.feeds import read_feed, write_feed
+from pitwall.sources.feeds import Feeds, read_delivered, read_feed, write_feed
 
 
 def _multiset(df):
@@ -83,6 +85,8 @@ def test_ingest_batch_logs_and_moves_pointer(spark, small, tmp_path):
     ok = jobs.ingest_feed_batch(laps, root, "live_timing", "laps", 2024, 3, "Race",
                                 "20240519T120000Z", required_columns("laps")).first()
     assert ok.status == "success" and ok.row_count == laps.count()
+    assert ok.uri.endswith("/ingest_run_id=20240519T120000Z/part-000.parquet")
+    assert ok.checksum == hashlib.md5(ok.uri.encode()).hexdigest()
     assert spark.read.parquet(ok.uri).count() == laps.count()
     bad = jobs.ingest_feed_batch(laps.drop("lap_number"), root, "live_timing", "laps",
                                  2024, 3, "Race", "20240519T130000Z",
@@ -150,3 +154,25 @@ def test_observed_required_nulls_match_the_report(spark, odd):
     report = {r.column_name: r.null_rows
               for r in required_null_report(laps, "laps").collect()}
     assert {k: v for k, v in obs.get.items() if v} == report
+
+
+def test_delivered_columns_show_what_a_file_lacks(spark, small, tmp_path):
+    read_feed(spark, small, "laps").drop("lap_number").write.parquet(
+        str(tmp_path / "raw_laps.parquet"))
+    delivered = read_delivered(spark, str(tmp_path), "laps")
+    assert jobs.contract_violations({"laps": ("laps", delivered.columns)})[0][1] == "quarantined"
+    assert list(Feeds(spark, str(tmp_path)).present()) == ["laps"]
+
+
+def test_export_covers_every_present_feed(spark, small, tmp_path):
+    for feed in ("sessions", "position"):
+        read_feed(spark, small, feed).write.parquet(str(tmp_path / f"raw_{feed}.parquet"))
+    spots = read_feed(spark, small, "position").select("session_key", "meeting_key")
+    empty = spark.createDataFrame([], FEEDS["location"])
+    empty.unionByName(spots, allowMissingColumns=True).write.parquet(
+        str(tmp_path / "raw_location.parquet"))
+    out = jobs.build_export_recent_sessions(spark, str(tmp_path), str(tmp_path / "out"))
+    assert {r.collection for r in out.select("collection").distinct().collect()} == {
+        "sessions", "position", "location"}
+    with pytest.raises(ValueError):
+        export.export_sessions({"unknown": spots}, spots, str(tmp_path / "none"))

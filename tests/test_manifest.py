@@ -38,6 +38,15 @@ def test_upsert_onto_existing_pointer(spark):
     assert got == {("laps", "r0"), ("pit", "r9")}
 
 
+def test_upsert_keeps_the_stored_key(spark):
+    stored = manifest.upsert_latest_objects(None, spark.createDataFrame(
+        [obj("r1", "laps", 2024, -1, "", minutes=1)], INGEST_OBJECTS))
+    update = spark.createDataFrame([obj("r2", "laps", 2024, None, None, minutes=2)],
+                                   INGEST_OBJECTS)
+    row = manifest.upsert_latest_objects(stored, update).first()
+    assert (row["round"], row.session_type, row.latest_ingest_run_id) == (-1, "", "r2")
+
+
 def test_read_current_objects_keeps_retries_of_latest_run(spark):
     rows = [obj("r1", "laps", 2024, 1, "Race", minutes=1),
             obj("r2", "laps", 2024, 1, "Race", minutes=2, uri="a"),
