@@ -274,10 +274,11 @@ def tyre_degradation(lap_analysis: DataFrame, accurate: DataFrame) -> DataFrame:
     """
     ok = accurate.where(F.col("is_accurate")).select("lap_id", "session_key",
                                                      "driver_number", "lap_number")
-    laps = (lap_analysis.where((F.col("session_type") == "Race")
-                               & F.col("tyre_compound").isNotNull()
-                               & F.col("tyre_age").isNotNull()
-                               & (F.col("lap_time_seconds") > 0))
+    laps = (lap_analysis.withColumn("tyre_compound", F.upper("tyre_compound"))
+            .where((F.col("session_type") == "Race")
+                   & (F.col("tyre_compound") != "UNKNOWN")
+                   & F.col("tyre_age").isNotNull()
+                   & (F.col("lap_time_seconds") > 0))
             .join(ok, ["lap_id", "session_key", "driver_number", "lap_number"],
                   "left_semi"))
     band = (F.floor(F.col("tyre_age") / TYRE_AGE_BAND_LAPS) * TYRE_AGE_BAND_LAPS)

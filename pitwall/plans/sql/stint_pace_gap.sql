@@ -1,5 +1,6 @@
 -- Race stint pace against the median stint mean of the race and compound.
-WITH st AS ({{agg_tyre_strategy}}),
+WITH st AS (SELECT * REPLACE (upper(tyre_compound) AS tyre_compound)
+            FROM ({{agg_tyre_strategy}}) WHERE upper(tyre_compound) <> 'UNKNOWN'),
 f AS (SELECT session_key, tyre_compound, median(avg_lap_seconds) AS field_median_seconds,
              count(*) AS field_stints
       FROM st GROUP BY session_key, tyre_compound)

@@ -2,8 +2,9 @@
 WITH ok AS (SELECT lap_id, session_key, driver_number, lap_number
             FROM ({{flag_accurate_laps}}) WHERE is_accurate),
 l AS (
-  SELECT a.* FROM ({{fct_lap_analysis}}) a
-  WHERE a.session_type = 'Race' AND a.tyre_compound IS NOT NULL
+  SELECT a.* REPLACE (upper(a.tyre_compound) AS tyre_compound)
+  FROM ({{fct_lap_analysis}}) a
+  WHERE a.session_type = 'Race' AND upper(a.tyre_compound) <> 'UNKNOWN'
     AND a.tyre_age IS NOT NULL AND a.lap_time_seconds > 0
     AND EXISTS (SELECT 1 FROM ok WHERE ok.lap_id = a.lap_id AND ok.session_key = a.session_key
                   AND ok.driver_number = a.driver_number AND ok.lap_number = a.lap_number)),
