@@ -6,7 +6,6 @@ from pitwall.functions.time import (
     local_text_to_utc,
     offset_interval,
     run_id_text,
-    utc_day_start,
 )
 
 __all__ = [
@@ -17,5 +16,4 @@ __all__ = [
     "local_text_to_utc",
     "offset_interval",
     "run_id_text",
-    "utc_day_start",
 ]

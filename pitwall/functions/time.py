@@ -33,7 +33,3 @@ def local_text_to_utc(local_text: Column, offset: Column) -> Column:
 
 def run_id_text(ts: Column) -> Column:
     return F.date_format(ts, RUN_ID_FORMAT)
-
-
-def utc_day_start(ts: Column) -> Column:
-    return F.date_trunc("day", ts)

@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from pitwall import schemas
 from pitwall.operators.rewrite import write_table
 from pitwall.plans import aggregates as agg
 from pitwall.plans import dimensions as dims
@@ -230,7 +229,8 @@ def build_agg_tyre_strategy(spark, root, warehouse=None):
 
 def build_stint_pace_gap(spark, root):
     """Race stint pace against the median stint on the same compound."""
-    return agg.stint_pace_gap(agg.agg_tyre_strategy(lap_analysis(_staged(spark, root))))
+    laps = lap_analysis(_staged(spark, root)).where("lap_time_seconds > 0")
+    return agg.stint_pace_gap(agg.agg_tyre_strategy(laps))
 
 
 # Derived metrics ------------------------------------------------------------
@@ -288,16 +288,12 @@ def build_tyre_degradation(spark, root):
 
 # Data-quality checks ---------------------------------------------------------
 
-CHECKED_FEEDS = ["laps", "car_data", "weather", "stints", "position", "pit",
-                 "race_control", "drivers", "sessions", "meetings",
-                 "championship_drivers"]
-
-
-def check_models(s: stg.StagedFeeds) -> dict[str, DataFrame]:
-    """Every model a declared check runs on, built lazily from staged feeds."""
+def check_models(f: Feeds) -> dict[str, DataFrame]:
+    """Every model a declared check runs on, built lazily from the present feeds."""
+    s = stg.StagedFeeds(f)
     results = race_results(s)
     models = {f"stage_{name}": stg.without_versions(getattr(s, name))
-              for name in CHECKED_FEEDS}
+              for name in f.present()}
     models.update({
         "dim_drivers": dims.dim_drivers(s.drivers),
         "dim_teams": dims.dim_teams(s.drivers),
@@ -314,12 +310,12 @@ def check_models(s: stg.StagedFeeds) -> dict[str, DataFrame]:
 
 def build_check_unique_keys(spark, root):
     """Repeated values of every declared unique column."""
-    return quality.check_unique_keys(check_models(_staged(spark, root)))
+    return quality.check_unique_keys(check_models(_feeds(spark, root)))
 
 
 def build_check_required_not_null(spark, root):
     """NULL counts of declared required columns that have any."""
-    return quality.check_required_not_null(check_models(_staged(spark, root)))
+    return quality.check_required_not_null(check_models(_feeds(spark, root)))
 
 
 def build_check_accepted_values(spark, root):
@@ -369,7 +365,7 @@ def build_check_relationships(spark, root):
 
 def build_quality_report(spark, root):
     """Every declared check with its failure count."""
-    return quality.quality_report(check_models(_staged(spark, root)))
+    return quality.quality_report(check_models(_feeds(spark, root)))
 
 
 # Calendar and dispatch ---------------------------------------------------------
@@ -642,7 +638,7 @@ class QualityCheckFailed(RuntimeError):
 
 def rebuild_marts(spark, root, warehouse=None, fail_on_check=True,
                   threads: int = 4) -> DataFrame:
-    """Stage every feed, rewrite the fourteen marts, then run every check.
+    """Stage every feed that is present, rewrite the fourteen marts, then run every check.
 
     Each feed is staged once and written as a table under ``_staged``: the
     current-version shuffle runs once per feed, and every mart and check
@@ -655,10 +651,10 @@ def rebuild_marts(spark, root, warehouse=None, fail_on_check=True,
     f = _feeds(spark, root)
     base = warehouse or new_folder(spark, "warehouse")
     staged_path = join_path(base, "_staged")
-    _write_all({name: stg.STAGERS[name](getattr(f, name), keep=stg.VERSION_COLUMNS)
-                for name in schemas.RAW_TABLES}, staged_path, threads)
-    tables = {name: spark.read.parquet(join_path(staged_path, name))
-              for name in schemas.RAW_TABLES}
+    present = f.present()
+    _write_all({name: stg.STAGERS[name](raw, keep=stg.VERSION_COLUMNS)
+                for name, raw in present.items()}, staged_path, threads)
+    tables = {name: spark.read.parquet(join_path(staged_path, name)) for name in present}
     for name, df in tables.items():
         stg.without_versions(df).createOrReplaceTempView(f"stg_{name}")
     s = stg.StagedFeeds(tables=tables)
@@ -685,7 +681,7 @@ def rebuild_marts(spark, root, warehouse=None, fail_on_check=True,
     }
     counts.update(_write_all(second, base, threads))
 
-    models = {f"stage_{n}": spark.table(f"stg_{n}") for n in schemas.RAW_TABLES}
+    models = {f"stage_{n}": spark.table(f"stg_{n}") for n in present}
     models.update(read)
     models["agg_season_standings"] = spark.read.parquet(
         join_path(base, "agg_season_standings"))

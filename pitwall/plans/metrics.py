@@ -215,19 +215,16 @@ def flag_accurate_laps(laps: DataFrame, pit: DataFrame,
     lap_key = ["session_key", "driver_number", "lap_number"]
     pit_laps = pit.select(*lap_key).distinct().withColumn(
         "in_pit", F.lit(True))
-    periods = safety_car_periods(race_control)
-    under_sc = (laps.select("_key", "session_key", "lap_start_time").alias("l")
-                .join(periods.alias("p"),
-                      (F.col("l.session_key") == F.col("p.session_key"))
-                      & (F.col("l.lap_start_time") >= F.col("p.period_start"))
-                      & (F.col("p.period_end").isNull()
-                         | (F.col("l.lap_start_time") <= F.col("p.period_end"))),
-                      "left_semi")
-                .select("_key", F.lit(True).alias("under_sc")))
-    out = laps.join(pit_laps, lap_key, "left").join(under_sc, "_key", "left")
+    # A session has a handful of safety-car periods, so they travel as one array.
+    periods = (safety_car_periods(race_control).groupBy("session_key")
+               .agg(F.collect_list(F.struct("period_start", "period_end")).alias("periods")))
+    out = laps.join(pit_laps, lap_key, "left").join(periods, "session_key", "left")
+    start = F.col("lap_start_time")
+    under_sc = F.exists("periods", lambda p: (start >= p["period_start"])
+                        & (p["period_end"].isNull() | (start <= p["period_end"])))
     bad = (F.coalesce(F.col("is_pit_out_lap"), F.lit(False))
            | F.coalesce(F.col("in_pit"), F.lit(False))
-           | F.coalesce(F.col("under_sc"), F.lit(False)))
+           | F.coalesce(under_sc, F.lit(False)))
     return out.select("lap_id", "session_key", "driver_number", "lap_number",
                       (~bad).alias("is_accurate"))
 

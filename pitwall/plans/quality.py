@@ -29,6 +29,11 @@ UNIQUE_COLUMNS: list[tuple[str, str]] = [
     ("stage_sessions", "session_key"),
     ("stage_meetings", "meeting_key"),
     ("stage_championship_drivers", "championship_driver_id"),
+    ("stage_location", "location_id"),
+    ("stage_intervals", "interval_id"),
+    ("stage_team_radio", "radio_id"),
+    ("stage_championship_teams", "championship_team_id"),
+    ("stage_overtakes", "overtake_id"),
     ("dim_drivers", "driver_number"),
     ("dim_teams", "team_key"),
     ("dim_circuits", "circuit_key"),
@@ -59,6 +64,17 @@ NOT_NULL_COLUMNS: list[tuple[str, str]] = [
     ("stage_championship_drivers", "championship_driver_id"),
     ("stage_championship_drivers", "session_key"),
     ("stage_championship_drivers", "driver_number"),
+    ("stage_location", "location_id"), ("stage_location", "session_key"),
+    ("stage_location", "driver_number"),
+    ("stage_intervals", "interval_id"), ("stage_intervals", "session_key"),
+    ("stage_intervals", "driver_number"),
+    ("stage_team_radio", "radio_id"), ("stage_team_radio", "session_key"),
+    ("stage_team_radio", "driver_number"), ("stage_team_radio", "recording_url"),
+    ("stage_championship_teams", "championship_team_id"),
+    ("stage_championship_teams", "session_key"),
+    ("stage_overtakes", "overtake_id"), ("stage_overtakes", "session_key"),
+    ("stage_overtakes", "overtaking_driver_number"),
+    ("stage_overtakes", "overtaken_driver_number"),
     ("dim_drivers", "driver_number"),
     ("dim_teams", "team_key"),
     ("dim_constructors", "constructor_key"),
@@ -78,13 +94,6 @@ ACCEPTED_VALUES: list[tuple[str, str, list[str]]] = [
     ("stage_weather", "wind_cardinal", COMPASS_POINTS),
 ]
 
-# Whole-model checks: (check name, model it runs on).
-MODEL_CHECKS = [
-    ("lap_times_positive", "stage_laps"),
-    ("no_orphan_laps", "fct_lap_analysis"),
-    ("points_non_negative", "agg_season_standings"),
-]
-
 
 def check_unique(df: DataFrame, col: str) -> DataFrame:
     """(value, occurrences) for each non-NULL value held by several rows."""
@@ -94,10 +103,6 @@ def check_unique(df: DataFrame, col: str) -> DataFrame:
             .where(F.col("occurrences") > 1))
 
 
-def check_not_null(df: DataFrame, col: str) -> DataFrame:
-    return df.where(F.col(col).isNull())
-
-
 def check_accepted_values(df: DataFrame, col: str, values: list[str]) -> DataFrame:
     """(value, rows) for each value outside the set; NULL passes."""
     return (df.where(F.col(col).isNotNull() & ~F.col(col).isin(values))

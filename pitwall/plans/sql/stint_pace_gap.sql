@@ -1,6 +1,12 @@
 -- Race stint pace against the median stint mean of the race and compound.
-WITH st AS (SELECT * REPLACE (upper(tyre_compound) AS tyre_compound)
-            FROM ({{agg_tyre_strategy}}) WHERE upper(tyre_compound) <> 'UNKNOWN'),
+WITH raw_st AS (
+  SELECT session_key, year, circuit_short_name, driver_number, driver_name, stint_number,
+         tyre_compound, count(*) AS stint_laps, avg(lap_time_seconds) AS avg_lap_seconds
+  FROM ({{fct_lap_analysis}})
+  WHERE session_type = 'Race' AND lap_time_seconds > 0 AND is_pit_out_lap = false
+    AND upper(tyre_compound) <> 'UNKNOWN'
+  GROUP BY ALL),
+st AS (SELECT * REPLACE (upper(tyre_compound) AS tyre_compound) FROM raw_st),
 f AS (SELECT session_key, tyre_compound, median(avg_lap_seconds) AS field_median_seconds,
              count(*) AS field_stints
       FROM st GROUP BY session_key, tyre_compound)

@@ -130,21 +130,9 @@ INGEST_OBJECTS = _schema(("run_id", S), ("source", S), ("dataset", S), ("year",
                          ("schema_version", S), ("error_message", S),
                          ("logged_at", TS))
 
-INGEST_RUNS = _schema(("run_id", S), ("source", S), ("start_time", TS),
-                      ("end_time", TS), ("status", S), ("datasets_processed", L),
-                      ("error_message", S))
-
 LATEST_OBJECTS = _schema(("source", S), ("dataset", S), ("year", L), ("round", L),
                          ("session_type", S), ("latest_ingest_run_id", S),
                          ("uri", S), ("row_count", L), ("checksum", S),
                          ("updated_at", TS))
 
-BACKFILL_CHECKPOINTS = _schema(("source", S), ("dataset", S),
-                               ("last_completed_year", L),
-                               ("last_completed_round", L), ("updated_at", TS))
-
 TEAM_COLORS = _schema(("constructor_key", S), ("hex_color", S), ("color_name", S))
-
-# Every feed table in a raw folder is named raw_<feed>.
-RAW_TABLES = ["meetings", "sessions", "drivers", "laps", "stints", "pit", "position",
-              "weather", "championship_drivers", "car_data", "race_control"]

@@ -1,9 +1,12 @@
 """The full rebuild writes the fourteen marts, reruns identically and runs
 every declared check after writing."""
 
+import datetime as dt
+
 import pytest
 
 from pitwall import jobs
+from pitwall.schemas import FEEDS
 
 
 def _rows(df):
@@ -55,3 +58,20 @@ def test_quality_report_agrees_with_check_queries(spark, odd):
     for (model, column), rows in outside.items():
         assert report[(model, "accepted_values", column)] == rows
     assert len(report) == 18 + 41 + 2 + 3
+
+
+def test_every_present_feed_is_staged_and_checked(spark, small, tmp_path):
+    for feed, raw in jobs.Feeds(spark, small).present().items():
+        raw.write.parquet(str(tmp_path / f"raw_{feed}.parquet"))
+    # Made-up places on the track, one without a car number.
+    t = dt.datetime(2024, 5, 19, 12)
+    spots = [("a", 1, 1, 9158, 4, t, 1, 2, 3), ("b", 1, 1, 9158, None, t, 1, 2, 3)]
+    spark.createDataFrame(spots, FEEDS["location"]).write.parquet(
+        str(tmp_path / "raw_location.parquet"))
+    jobs.rebuild_marts(spark, str(tmp_path), str(tmp_path / "wh"), fail_on_check=False)
+    assert spark.table("stg_location").count() == 2
+    report = spark.read.parquet(str(tmp_path / "wh" / "quality_report"))
+    found = {(r.check_name, r.column_name): r.failures
+             for r in report.where("model = 'stage_location'").collect()}
+    assert found == {("unique", "location_id"): 0, ("not_null", "location_id"): 0,
+                     ("not_null", "session_key"): 0, ("not_null", "driver_number"): 1}

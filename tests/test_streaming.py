@@ -16,10 +16,11 @@ def _multiset(df, cols):
     return sorted(tuple(str(v) for v in r) for r in df.select(*cols).collect())
 
 
-def _deliver(df, folder, parts, total=3):
+def _deliver(df, folder, parts, total=3, by=None):
     tagged = df.withColumn("_part", F.pmod(F.monotonically_increasing_id(), F.lit(total)))
     for i in parts:
-        tagged.where(F.col("_part") == i).drop("_part").write.mode("append").parquet(folder)
+        tagged.where(F.col("_part") == i).drop("_part").write.mode("append").parquet(
+            folder, partitionBy=by)
 
 
 def test_ingest_stream_exactly_once_across_restart(spark, small, tmp_path):
@@ -61,25 +62,68 @@ def test_dedupe_stream_equals_batch_with_out_of_order_versions(spark, tmp_path):
 def test_dedupe_replay_changes_nothing(spark, small, tmp_path):
     raw = read_feed(spark, small, "position")
     table = str(tmp_path / "table")
-    sfeeds.merge_partitions(raw, table, "session_key")
+    sfeeds.append_versions(raw, 0, table)
     once = _multiset(sfeeds.read_current_table(spark, table, "position"),
                      FEEDS["position"].fieldNames())
-    sfeeds.merge_partitions(raw, table, "session_key")
+    sfeeds.append_versions(raw, 0, table)
     twice = _multiset(sfeeds.read_current_table(spark, table, "position"),
                       FEEDS["position"].fieldNames())
     assert once == twice == _multiset(latest_by_key(raw), FEEDS["position"].fieldNames())
 
 
+def test_later_batch_leaves_earlier_files_alone(spark, tmp_path):
+    # Made-up positions of one session in two batches.
+    t = dt.datetime(2024, 5, 19, 12)
+    table, compact = str(tmp_path / "table"), str(tmp_path / "compact")
+    schema = FEEDS["position"]
+    first = spark.createDataFrame([("a", 2, 1, 9158, 1, t, 4), ("b", 1, 1, 9158, 2, t, 5)], schema)
+    sfeeds.append_versions(first, 0, table)
+    files = {p: p.stat().st_mtime_ns for p in (tmp_path / "table").rglob("*.parquet")}
+    second = spark.createDataFrame([("a", 1, 1, 9158, 1, t, 9), ("c", 1, 1, 9159, 2, t, 6)], schema)
+    sfeeds.append_versions(second, 1, table)
+    assert all(p.stat().st_mtime_ns == changed for p, changed in files.items())
+    current = _multiset(sfeeds.read_current_table(spark, table, "position"), ["_key", "_id"])
+    assert current == [("a", "2"), ("b", "1"), ("c", "1")]
+    one = sfeeds.read_current_table(spark, table, "position", [9159, 1])
+    assert len(one.inputFiles()) == 1 and one.first()._key == "c"
+    sfeeds.compact_table(spark, table, "position", compact)
+    sfeeds.append_versions(second, 1, compact)
+    assert _multiset(sfeeds.read_current_table(spark, compact, "position"),
+                     ["_key", "_id"]) == current
+
+
 def test_refresh_stream_equals_batch_for_finished_sessions(spark, small, tmp_path):
-    raws = {f: read_feed(spark, small, f) for f in refresh.RESULT_FEEDS}
-    as_of = raws["sessions"].agg(F.max("date_end")).first()[0] + dt.timedelta(hours=1)
-    sources = {f: str(tmp_path / f"in_{f}") for f in refresh.RESULT_FEEDS}
-    results, pending, ckpt = (str(tmp_path / n) for n in ("res", "pending", "ckpt"))
-    for parts in ([0], [1, 2]):
+    feeds = {f for _, needs in refresh.SESSION_FACTS.values() for f in needs}
+    raws = {f: read_feed(spark, small, f) for f in feeds}
+    newest = raws["sessions"].agg(F.max("date_end")).first()[0]
+    sources = {f: str(tmp_path / f"in_{f}") for f in feeds}
+    target, ckpt, out = (str(tmp_path / n) for n in ("facts", "ckpt", "out"))
+
+    def run(hours):
+        refresh.refresh_stream(spark, sources, target, ckpt,
+                               lambda: newest + dt.timedelta(hours=hours), out).awaitTermination()
+
+    for parts, hours in (([0], -100_000), ([1, 2], 1)):
         for f, raw in raws.items():
-            _deliver(raw, sources[f], parts)
-        refresh.refresh_stream(spark, sources, results, pending, ckpt,
-                               as_of).awaitTermination()
-    got = refresh.read_results(spark, results)
-    want = jobs.build_fct_race_results(spark, small)
-    assert _multiset(got, refresh.RESULT_COLUMNS) == _multiset(want, refresh.RESULT_COLUMNS)
+            _deliver(raw, sources[f], parts, by="session_key")
+        run(hours)
+        if hours < 0:  # all sessions wait
+            assert refresh.read_fact(spark, target, "fct_race_results").count() == 0
+    ended = refresh.finished_sessions(raws["sessions"], newest + dt.timedelta(hours=1))
+    for name in refresh.SESSION_FACTS:
+        got = refresh.read_fact(spark, target, name)
+        want = getattr(jobs, f"build_{name}")(spark, small).join(ended, "session_key", "left_semi")
+        assert _multiset(got, want.columns) == _multiset(want, want.columns), name
+    assert spark.read.parquet(f"{out}/collection=sessions").count() > 0
+
+    # A later version cancels one of the races: its results go, the others stay.
+    races = refresh.read_fact(spark, target, "fct_race_results")
+    before = {r.session_key for r in races.select("session_key").distinct().collect()}
+    gone = min(before)
+    last = latest_by_key(raws["sessions"].where(F.col("session_key") == gone))
+    (last.withColumn("_id", F.col("_id") + 1).withColumn("is_cancelled", F.lit(True))
+     .write.mode("append").partitionBy("session_key").parquet(sources["sessions"]))
+    run(1)
+    races = refresh.read_fact(spark, target, "fct_race_results")
+    assert {r.session_key for r in races.select("session_key").distinct().collect()} == (
+        before - {gone})
