@@ -13,6 +13,7 @@ their own, so no step trusts what an earlier one has memorised.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -101,9 +102,10 @@ def learn_insults(texts: DataFrame) -> list[str]:
             .select("word").collect()]
 
 
-def _with_features(df: DataFrame, insults: frozenset[str], text: str) -> DataFrame:
+def _with_features(df: DataFrame, insults: frozenset[str],
+                   texts: Callable[[pa.RecordBatch], pa.Array]) -> DataFrame:
     def compute(part: pa.RecordBatch) -> list:
-        return [[features(t, insults) for t in part.column(text).to_pylist()]]
+        return [[features(t, insults) for t in texts(part).to_pylist()]]
 
     return append_columns(df, "__features array<double>", compute).withColumn(
         "__features", array_to_vector("__features"))
@@ -126,7 +128,8 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text", toxic: str = "to
         F.coalesce("text", F.lit("")).alias("text"), "toxic",
         F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(10)).alias("part")), "toxicity-sample")
     insults = frozenset(INSULTS).union(learn_insults(sample.where("part < 4")))
-    rest = _with_features(sample.where("part >= 4"), insults, "text").drop("text")
+    rest = _with_features(sample.where("part >= 4"), insults,
+                          lambda rows: rows.column("text")).drop("text")
     rest = stored(rest, "toxicity-features").coalesce(6)
     counts = {(row.late, row.toxic): row["count"] for row in
               rest.groupBy((F.col("part") >= 8).alias("late"), "toxic").count().collect()}
@@ -155,9 +158,8 @@ def score(df: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     if model.trees is None:
         return df.withColumn("toxicity", F.lit(model.share))
     # The trees add columns under fixed names, so the row travels as one column.
-    rows = df.select(F.struct(*df.drop("toxicity").columns).alias("__row"),
-                     F.col(text).alias("__text"))
-    rows = _with_features(rows, model.insults, "__text").drop("__text")
+    rows = df.select(F.struct(*df.drop("toxicity").columns).alias("__row"))
+    rows = _with_features(rows, model.insults, lambda rows: rows.column("__row").field(text))
     found = model.calibration.transform(_margin(model.trees.transform(rows)))
     # Calibration is a step function; a trace of the margin orders texts on one step.
     chance = F.col("__chance") * 0.999 + F.col("__margin") * 0.001
