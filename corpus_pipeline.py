@@ -61,6 +61,9 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return bpe_digests(docs)
 
 
+#: Whole texts make large batches, which executors hold twice: in the JVM and in Python.
+BATCH_ROWS = 1000
+
 STAGES = [
     ("toxicity", drop_toxic),
     ("line_dedup", drop_repeated_lines),
@@ -71,7 +74,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` in ``sf_dir``."""
+    """Apply all stages to the table ``documents`` in ``sf_dir``.
+
+    The session then passes rows to Python in batches of at most ``BATCH_ROWS``.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
