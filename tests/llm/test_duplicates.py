@@ -57,6 +57,16 @@ def test_repeated_lines_go_up_to_one_edited_word(spark):
     assert line_dedup.drop_repeated_lines(documents(spark, [])).count() == 0
 
 
+def test_repeated_lines_with_any_white_space_or_none(spark):
+    chinese = "这一行文字没有空格但是重复出现"
+    spaced = SENTENCE.replace(" ", "  ", 2)
+    texts = [f"{SENTENCE}\n{chinese}\none\ttwo\tthree\nshort one", f"{chinese}\nshort one",
+             "one two\u3000three", f"\t{spaced}\r", "one  two \t three"]
+    found = line_dedup.drop_repeated_lines(documents(spark, texts))
+    assert {row.doc_id: row.dropped_lines for row in found.collect()} == {
+        0: [], 1: [0], 2: [0], 3: [0], 4: [0]}
+
+
 def test_benchmark_passages_are_found_copied_or_reworded(spark):
     rng = random.Random(5)
     word = lambda: "".join(rng.choices("abcdefgh", k=5))  # made-up words
