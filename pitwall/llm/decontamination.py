@@ -32,8 +32,6 @@ BLOCK = 8  # words that are summed up first; windows consist of whole blocks
 PASSAGE = 64  # words in a passage of the decomposition
 DIMENSIONS = 104
 OVERSAMPLING = 8
-#: Words in more than this share of passages do not tell passages apart: weight 0.
-COMMON = 0.4
 #: Cosine from which a window and an item are compared word by word.
 CLOSE = 0.45
 #: Share of an item's words that a copy has in order, and a reworded passage.
@@ -114,14 +112,13 @@ def word_vectors(words: DataFrame, n_words: int) -> np.ndarray:
     vectors and their singular values, by which the vectors are scaled.
     """
     counts = passage_counts(words, n_words)
-    weights = np.log((counts[0] + 1) / (counts + 1))
+    weights = 1 + np.log((counts[0] + 1) / (counts + 1))  # also a word of all passages counts
     weights[0] = 0  # words that are not in the benchmark
-    weights[counts > COMMON * counts[0]] = 0
     random = np.random.default_rng(7).standard_normal((n_words, DIMENSIONS + OVERSAMPLING))
-    weighted = (weights[:, None] * random).astype(np.float32)
+    weighted = weights[:, None] * random  # rounded, few distinct passages would drown in noise
 
     def add(total: np.ndarray, docs: list[np.ndarray]) -> None:
-        held, passage = joined([np.where(weights[doc] > 0, doc, 0) for doc in docs])
+        held, passage = joined(docs)
         for first in range(0, int(passage[-1]) + 1 if len(held) else 0, 1000):
             start, end = np.searchsorted(passage, [first, first + 1000])
             if start == end:

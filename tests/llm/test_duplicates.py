@@ -85,3 +85,10 @@ def test_benchmark_passages_are_found_copied_or_reworded(spark):
     assert {(r.doc_id, r.item_id, r.copy) for r in found.collect()} == {(0, 1, True), (4, 3, False)}
     assert decontamination.find_passages(documents(spark, []), benchmark).count() == 0
     assert decontamination.find_passages(documents(spark, texts), benchmark.limit(0)).count() == 0
+
+
+def test_a_benchmark_item_that_every_document_holds(spark):
+    benchmark = spark.createDataFrame([(1, SENTENCE)], "item_id long, text string")
+    for n in (1, 30):
+        found = decontamination.find_passages(documents(spark, [SENTENCE] * n), benchmark)
+        assert sorted(row.doc_id for row in found.collect() if row.copy) == list(range(n))
