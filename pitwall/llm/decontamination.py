@@ -180,11 +180,8 @@ class Searcher:
                 windows[:len(after)] += after
             group, places = self.by_size.get(size, ([], windows[:0]))
             cosines = windows @ places.T / self._length(windows)
-            close = cosines >= CLOSE  # and of neighbours, which overlap, the closest
-            close[1:] &= cosines[1:] >= cosines[:-1]
-            close[:-1] &= cosines[:-1] >= cosines[1:]
             best: dict[int, tuple[int, int, float, bool]] = {}
-            for window, i in np.argwhere(close).tolist():
+            for window, i in np.argwhere(cosines >= CLOSE).tolist():
                 item, start = group[i], max(0, (2 * window - 3) * size // 4)
                 words = doc[start:(2 * window + 7) * size // 4].tolist()
                 share = item.common(words, REWORDED)

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 from tests.llm.rows import ODD_TEXTS, SENTENCE, documents
 
 from pitwall.llm import decontamination, line_dedup, simhash
@@ -92,3 +93,12 @@ def test_a_benchmark_item_that_every_document_holds(spark):
     for n in (1, 30):
         found = decontamination.find_passages(documents(spark, [SENTENCE] * n), benchmark)
         assert sorted(row.doc_id for row in found.collect() if row.copy) == list(range(n))
+
+
+def test_a_reworded_passage_before_text_that_repeats_its_words():
+    item = decontamination.Item(7, list(range(1, 33)), [2, 31])
+    searcher = decontamination.Searcher([item], np.eye(33, dtype=np.float32) * (np.arange(33) > 0))
+    reworded = [0 if word % 3 == 1 else word for word in item.words]
+    again = item.words[15::-1] + item.words[:15:-1]
+    doc = np.array([0] * 64 + reworded + again + [0] * 64)
+    assert [(found[0], found[3]) for found in searcher.matches(doc)] == [(7, False)]
