@@ -68,6 +68,17 @@ def test_repeated_lines_with_any_white_space_or_none(spark):
         0: [], 1: [0], 2: [0], 3: [0], 4: [0]}
 
 
+def test_long_lines_may_differ_in_a_tenth_of_their_words(spark):
+    words = [f"word{i}" for i in range(40)]
+    near = ["new", *words[:9], "other", *words[10:20], *words[21:33], "last", *words[34:]]
+    far = [f"far{i}" if i % 8 == 3 else word for i, word in enumerate(words)]
+    farther = [f"more{i}" if i in (0, 20) else word for i, word in enumerate(far)]
+    texts = [" ".join(line) for line in (words, near, far, farther)]
+    found = line_dedup.drop_repeated_lines(documents(spark, texts))
+    assert {row.doc_id: row.dropped_lines for row in found.collect()} == {
+        0: [], 1: [0], 2: [], 3: [0]}
+
+
 def test_benchmark_passages_are_found_copied_or_reworded(spark):
     rng = random.Random(5)
     word = lambda: "".join(rng.choices("abcdefgh", k=5))  # made-up words
