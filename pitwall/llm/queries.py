@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,14 +15,19 @@ from pitwall.llm import (
     archive,
     byte_bpe,
     decontamination,
+    infilling,
     languages,
     line_dedup,
     line_labels,
+    passages,
+    resampling,
     sharding,
     simhash,
     token_files,
     toxicity,
 )
+from pitwall.llm.batches import append_columns
+from pitwall.llm.components import stored
 from pitwall.session import new_folder
 
 
@@ -121,3 +128,41 @@ def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find the benchmark items that documents hold."""
     return decontamination.find_passages(_table(spark, sf_dir, "documents"),
                                          _table(spark, sf_dir, "benchmark"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Remove passages of 13 words that an earlier document holds from all documents."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    kept = passages.drop_repeated_passages(docs, length=13)
+    return kept.select("doc_id", "n_words", "n_removed",
+                       F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Draw a quarter of the documents, those like the benchmark more often."""
+    drawn = resampling.resample(_table(spark, sf_dir, "documents"),
+                                _table(spark, sf_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def infilling_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rearrange all documents for filling gaps; digest the new texts and those restored."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    texts = infilling.fill_in_middle(stored(infilling.compress_texts(docs), "text-frames"))
+
+    def digest(part: pa.RecordBatch) -> list:
+        digests = [[], []]
+        for frames, form in zip(*(part.column(c).to_pylist() for c in ("output_sha256", "form"))):
+            for found, pieces in zip(digests, (infilling.read_text(frames),
+                                               infilling.restore_text(frames, form))):
+                digest = hashlib.sha256()
+                for piece in pieces:
+                    digest.update(piece)
+                found.append(digest.hexdigest())
+        return digests
+
+    # The frames are replaced by the digests of what they hold.
+    return append_columns(texts.withColumnRenamed("frames", "output_sha256"),
+                          "output_sha256 string, restored_sha256 string", digest).select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+        "output_sha256", "restored_sha256")
