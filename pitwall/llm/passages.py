@@ -65,8 +65,11 @@ class Windows:
         return (runs ^ runs >> np.uint64(29)).view(np.int64)
 
     def least(self, length: int, level: int) -> np.ndarray:
-        """For every run of ``length`` words, its least hash of ``level`` words."""
-        found, reach = self.runs(level), 1
+        """For every run of ``length`` words, its least hash of ``level`` words.
+
+        Hashes of shorter windows have 48 bits, as they only propose passages.
+        """
+        found, reach = self.runs(level) >> (0 if level == length else 16), 1
         while reach < length - level + 1:
             step = min(reach, length - level + 1 - reach)
             found, reach = np.minimum(found[:-step], found[step:]), reach + step
@@ -81,41 +84,47 @@ class Windows:
 
 
 def _keys(docs: DataFrame, length: int, level: int, before: int | None) -> DataFrame:
-    """Distinct ``key`` and ``check`` of the windows to compare, with the document's id.
+    """Distinct keys of the windows to compare, with the document's id.
 
-    Before the last level, a key of 64 bits is enough, as it only proposes passages.
+    On the last level, 32 bits of another hash make ``check``.
     """
+    last = level == length
+
     def compute(part: pa.RecordBatch) -> list:
         windows = Windows(part.column("key"))
         starts = windows.inside(length)
         if before and len(starts):
             starts = windows.among(windows.least(length, before), starts, part.column("found"))
         if not len(starts):
-            return [[[]] * part.num_rows] * 2
+            return [[[]] * part.num_rows] * (1 + last)
         keys, text = windows.least(length, level)[starts], windows.text[starts]
-        checks = (windows.runs(length, STEPS[1])[starts] >> 32 if level == length
-                  else np.zeros(len(keys), np.int64))
         order = np.lexsort((keys, text))
-        keys, text, checks = keys[order], text[order], checks[order]
-        new = np.concatenate([[True], (keys[1:] != keys[:-1]) | (text[1:] != text[:-1])])
-        ends = np.searchsorted(text[new], np.arange(part.num_rows + 1)).astype(np.int32)
-        return [pa.ListArray.from_arrays(ends, pa.array(values[new], kind))
-                for values, kind in ((keys, pa.int64()), (checks, pa.int32()))]
+        new = np.concatenate([[True], (np.diff(keys[order]) != 0) | (np.diff(text[order]) != 0)])
+        order = order[new]
+        ends = np.searchsorted(text[order], np.arange(part.num_rows + 1)).astype(np.int32)
+        columns = [pa.array(keys[order])]
+        if last:
+            checks = windows.runs(length, STEPS[1])[starts[order]] >> 32
+            columns.append(pa.array(checks, pa.int32()))
+        return [pa.ListArray.from_arrays(ends, column) for column in columns]
 
     # The text is replaced by its keys.
     found = append_columns(docs.withColumnRenamed("text", "key"),
-                           "key array<long>, check array<int>", compute)
+                           "key array<long>" + ", check array<int>" * last, compute)
+    if not last:
+        return found.select("doc_id", F.explode("key").alias("key"))
     return found.select("doc_id", F.explode(F.arrays_zip("key", "check")).alias("k")).select(
         "doc_id", "k.*")
 
 
-def _repeated(keys: DataFrame, later: bool) -> DataFrame:
-    """Each document's keys that other documents have too; ``later``: smaller ids have."""
-    same = ["key", "check"]
-    first = keys.groupBy(*same).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    found = keys.join(first.where("first < last"), same)
-    return (found.where("doc_id > first") if later else found).groupBy("doc_id").agg(
-        F.collect_list("key").alias("found"))
+def _repeated(keys: DataFrame, last: bool) -> DataFrame:
+    """Each document's keys that other documents have too; at last, that smaller ids have."""
+    same = [name for name in keys.columns if name != "doc_id"]
+    first = keys.groupBy(*same).agg(F.min("doc_id").alias("first"),
+                                    *[F.max("doc_id").alias("latest")] * (not last))
+    found = (keys.join(first, same).where("doc_id > first") if last
+             else keys.join(first.where("first < latest"), same))
+    return found.groupBy("doc_id").agg(F.collect_list("key").alias("found"))
 
 
 def drop_repeated_passages(df: DataFrame, length: int = 13, doc_id: str = "doc_id",
