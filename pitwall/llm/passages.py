@@ -86,7 +86,7 @@ class Windows:
 def _keys(docs: DataFrame, length: int, level: int, before: int | None) -> DataFrame:
     """Distinct keys of the windows to compare, with the document's id.
 
-    On the last level, 32 bits of another hash make ``check``.
+    On the last level, 16 bits of another hash make ``check``.
     """
     last = level == length
 
@@ -104,7 +104,7 @@ def _keys(docs: DataFrame, length: int, level: int, before: int | None) -> DataF
         ends = np.searchsorted(text[order], np.arange(part.num_rows + 1)).astype(np.int32)
         columns = [pa.array(keys[order])]
         if last:
-            checks = windows.runs(length, STEPS[1])[starts[order]] >> 32
+            checks = windows.runs(length, STEPS[1])[starts[order]] >> 48
             columns.append(pa.array(checks, pa.int32()))
         return [pa.ListArray.from_arrays(ends, column) for column in columns]
 
