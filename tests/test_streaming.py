@@ -4,16 +4,20 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from pitwall import jobs
 from pitwall.operators.latest import latest_by_key
+from pitwall.plans import aggregates as agg
+from pitwall.plans import dimensions as dims
+from pitwall.plans.staging import StagedFeeds
 from pitwall.schemas import FEEDS
 from pitwall.sources.feeds import read_feed
 from pitwall.streaming import feeds as sfeeds
-from pitwall.streaming import refresh
+from pitwall.streaming import refresh, season_marts
 
 
 def _multiset(df, cols):
-    return sorted(tuple(str(v) for v in r) for r in df.select(*cols).collect())
+    """Rows as texts; means may differ in their last digits with the order of rows."""
+    return sorted(tuple(f"{v:.9g}" if isinstance(v, float) else str(v) for v in r)
+                  for r in df.select(*cols).collect())
 
 
 def _deliver(df, folder, parts, total=3, by=None):
@@ -92,8 +96,29 @@ def test_later_batch_leaves_earlier_files_alone(spark, tmp_path):
                      ["_key", "_id"]) == current
 
 
+def _check_marts(spark, target, sources, ended):
+    """Every refreshed mart equals one built at once from all delivered records."""
+    raws = {f: sfeeds.read_partitioned(spark, path, FEEDS[f]) for f, path in sources.items()}
+    staged = StagedFeeds(raws)
+    want = {name: build(staged).join(ended, "session_key", "left_semi").cache()
+            for name, (build, _) in refresh.SESSION_FACTS.items()}
+    results, laps = want["fct_race_results"], want["fct_lap_analysis"]
+    want |= {name: getattr(agg, name)(results) for name in (
+        "agg_season_standings", "agg_team_standings", "agg_era_comparison", "agg_head_to_head")}
+    want["agg_career_stats"] = agg.agg_career_stats(results, want["fct_qualifying"])
+    want["agg_tyre_strategy"] = agg.agg_tyre_strategy(laps)
+    want |= {name: getattr(dims, name)(staged.drivers) for name in (
+        "dim_drivers", "dim_teams", "dim_constructors")}
+    want["dim_circuits"] = dims.dim_circuits(staged.sessions, staged.meetings)
+    for name, rows in want.items():
+        got = season_marts.read_mart(spark, target, name)
+        assert sorted(got.columns) == sorted(rows.columns), name
+        assert _multiset(got, rows.columns) == _multiset(rows, rows.columns), name
+    return {r.session_key for r in results.select("session_key").distinct().collect()}
+
+
 def test_refresh_stream_equals_batch_for_finished_sessions(spark, small, tmp_path):
-    feeds = {f for _, needs in refresh.SESSION_FACTS.values() for f in needs}
+    feeds = {f for _, needs in refresh.SESSION_FACTS.values() for f in needs} | {"meetings"}
     raws = {f: read_feed(spark, small, f) for f in feeds}
     newest = raws["sessions"].agg(F.max("date_end")).first()[0]
     sources = {f: str(tmp_path / f"in_{f}") for f in feeds}
@@ -102,28 +127,22 @@ def test_refresh_stream_equals_batch_for_finished_sessions(spark, small, tmp_pat
     def run(hours):
         refresh.refresh_stream(spark, sources, target, ckpt,
                                lambda: newest + dt.timedelta(hours=hours), out).awaitTermination()
+        return refresh.finished_sessions(
+            sfeeds.read_partitioned(spark, sources["sessions"], FEEDS["sessions"]),
+            newest + dt.timedelta(hours=hours))
 
     for parts, hours in (([0], -100_000), ([1, 2], 1)):
         for f, raw in raws.items():
-            _deliver(raw, sources[f], parts, by="session_key")
-        run(hours)
+            _deliver(raw, sources[f], parts, by=None if f == "meetings" else "session_key")
+        ended = run(hours)
         if hours < 0:  # all sessions wait
-            assert refresh.read_fact(spark, target, "fct_race_results").count() == 0
-    ended = refresh.finished_sessions(raws["sessions"], newest + dt.timedelta(hours=1))
-    for name in refresh.SESSION_FACTS:
-        got = refresh.read_fact(spark, target, name)
-        want = getattr(jobs, f"build_{name}")(spark, small).join(ended, "session_key", "left_semi")
-        assert _multiset(got, want.columns) == _multiset(want, want.columns), name
-    assert spark.read.parquet(f"{out}/collection=sessions").count() > 0
-
-    # A later version cancels one of the races: its results go, the others stay.
-    races = refresh.read_fact(spark, target, "fct_race_results")
-    before = {r.session_key for r in races.select("session_key").distinct().collect()}
+            assert season_marts.read_mart(spark, target, "fct_race_results").count() == 0
+    before = _check_marts(spark, target, sources, ended)
+    assert before and spark.read.parquet(f"{out}/collection=sessions").count() > 0
+
+    # A later version cancels one of the races: its results leave facts and aggregates.
     gone = min(before)
     last = latest_by_key(raws["sessions"].where(F.col("session_key") == gone))
     (last.withColumn("_id", F.col("_id") + 1).withColumn("is_cancelled", F.lit(True))
      .write.mode("append").partitionBy("session_key").parquet(sources["sessions"]))
-    run(1)
-    races = refresh.read_fact(spark, target, "fct_race_results")
-    assert {r.session_key for r in races.select("session_key").distinct().collect()} == (
-        before - {gone})
+    assert _check_marts(spark, target, sources, run(1)) == before - {gone}
