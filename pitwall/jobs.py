@@ -25,7 +25,7 @@ from pyspark.sql.utils import AnalysisException
 from pitwall.operators.rewrite import write_table
 from pitwall.plans import aggregates as agg
 from pitwall.plans import dimensions as dims
-from pitwall.plans import facts, freshness, manifest, metrics, quality
+from pitwall.plans import facts, freshness, manifest, metrics, quality, timing
 from pitwall.plans import sessions as sess
 from pitwall.plans import staging as stg
 from pitwall.schemas import INGEST_OBJECTS, LATEST_OBJECTS, required_columns
@@ -286,6 +286,30 @@ def build_tyre_degradation(spark, root):
         lap_analysis(f), metrics.flag_accurate_laps(f.laps, f.pit, f.race_control))
 
 
+def build_telemetry_by_lap(spark, root):
+    """Speed, engine, throttle and brake use on every current lap."""
+    f = _staged(spark, root)
+    return timing.telemetry_by_lap(f.laps, f.car_data)
+
+
+def build_qualifying_phase_times(spark, root):
+    """Best laps per qualifying phase and driver, with rank and gap."""
+    f = _staged(spark, root)
+    return timing.qualifying_phase_times(f.sessions, f.laps, f.race_control)
+
+
+def build_race_lap_chart(spark, root):
+    """Running order and gaps of every race, lap by lap."""
+    f = _staged(spark, root)
+    return timing.race_lap_chart(f.sessions, f.laps)
+
+
+def build_timing_corrections(spark, root):
+    """Every change that later versions made to times, positions and points."""
+    f = _feeds(spark, root)
+    return timing.timing_corrections({feed: getattr(f, feed) for feed in timing.CORRECTED})
+
+
 # Data-quality checks ---------------------------------------------------------
 
 def check_models(f: Feeds) -> dict[str, DataFrame]:
