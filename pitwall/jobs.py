@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from pitwall.operators.rewrite import write_table
+from pitwall.operators.rewrite import union_all, write_table
 from pitwall.plans import aggregates as agg
 from pitwall.plans import dimensions as dims
 from pitwall.plans import facts, freshness, manifest, metrics, quality, timing
@@ -31,7 +31,13 @@ from pitwall.plans import staging as stg
 from pitwall.schemas import INGEST_OBJECTS, LATEST_OBJECTS, required_columns
 from pitwall.session import join_path, new_folder, use_utc
 from pitwall.sources import export, landing
-from pitwall.sources.feeds import Feeds, required_null_report, write_feed
+from pitwall.sources.feeds import (
+    Feeds,
+    count_versions,
+    required_null_report,
+    write_feed,
+    write_feed_table,
+)
 from pitwall.sources.seeds import read_team_colors, team_colour_lookup
 
 log = logging.getLogger(__name__)
@@ -489,6 +495,21 @@ def build_write_feed_partitioned(spark, root, table=None):
     return spark.read.parquet(path)
 
 
+def load_feed_tables(feeds: dict[str, DataFrame], target: str) -> DataFrame:
+    """Write feeds by name into their tables under ``target``, every version kept.
+
+    Returns rows, records and versions of each feed and session, counted in the tables.
+    """
+    def load(feed: str) -> DataFrame:
+        path = join_path(target, feed)
+        write_feed_table(feeds[feed], feed, path)
+        table = feeds[feed].sparkSession.read.parquet(path)
+        return count_versions(table).select(F.lit(feed).alias("feed"), "*")
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return union_all(list(pool.map(load, feeds)))
+
+
 def build_load_team_colors(spark, root):
     """The seed, applied to every team of the roster."""
     return team_colour_lookup(dims.dim_teams(_staged(spark, root).drivers),
@@ -602,8 +623,9 @@ def ingest_feed_batch(batch: DataFrame, root: str, source: str, dataset: str,
     object, and move the latest-object pointer on success.
 
     Manifest tables live under ``<root>/manifest``: ``ingest_runs`` and
-    ``ingest_objects`` are appended to, ``latest_objects`` gets a new
-    snapshot. Returns the object-log row of this batch.
+    ``ingest_objects`` get a folder for each run and slice, which a rerun of the
+    same run replaces, and ``latest_objects`` gets a new snapshot. Returns the
+    object-log row of this batch.
     """
     spark = batch.sparkSession
     errors = landing.contract_errors(batch.columns, required)
@@ -626,8 +648,10 @@ def ingest_feed_batch(batch: DataFrame, root: str, source: str, dataset: str,
           hashlib.md5(uri.encode()).hexdigest(), manifest.SCHEMA_VERSION, message,
           now)], INGEST_OBJECTS)
     mroot = f"{root.rstrip('/')}/manifest"
-    obj.write.mode("append").parquet(f"{mroot}/ingest_objects")
-    manifest.log_ingest_runs(obj).write.mode("append").parquet(f"{mroot}/ingest_runs")
+    slice_id = hashlib.md5(repr((source, dataset, year, round_, session_type)).encode())
+    entry = f"run={run_id}/slice={slice_id.hexdigest()}"
+    obj.write.mode("overwrite").parquet(f"{mroot}/ingest_objects/{entry}")
+    manifest.log_ingest_runs(obj).write.mode("overwrite").parquet(f"{mroot}/ingest_runs/{entry}")
     if status == "success":
         pointer_base = f"{mroot}/latest_objects"
         write_pointer_snapshot(manifest.upsert_latest_objects(

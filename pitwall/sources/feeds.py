@@ -95,6 +95,43 @@ def with_day(df: DataFrame, ts_col: str = "date") -> DataFrame:
     return df.withColumn("day", F.to_date(F.col(ts_col)))
 
 
+#: Feeds whose tables have a folder for each UTC day, and the columns by which rows are
+#: clustered. The calendar feeds are small and have neither.
+DAILY = ("car_data", "location", "position", "intervals")
+BY_DRIVER = ("laps", "stints", "pit", "team_radio")
+BY_SESSION = ("weather", "race_control", "drivers", "championship_drivers",
+              "championship_teams", "overtakes")
+
+
+def write_feed_table(df: DataFrame, feed: str, path: str) -> None:
+    """Append rows to the table of a feed, in the layout that this feed has.
+
+    Clustered tables without days are cut into ranges of their clustering columns, so that
+    each file covers few sessions and a filter on one skips the others. ``_key`` comes last
+    in the ranges: a session with very many rows is spread over several files.
+    """
+    if feed in DAILY:
+        write_feed(df, path)
+        return
+    if feed in BY_DRIVER or feed in BY_SESSION:
+        cluster = ["session_key", *["driver_number"] * (feed in BY_DRIVER), "_key"]
+        df = df.repartitionByRange(*cluster).sortWithinPartitions(*cluster)
+    df.write.mode("append").parquet(path)
+
+
+def count_versions(df: DataFrame) -> DataFrame:
+    """Rows, records and versions of each session of a feed; of the whole feed without one.
+
+    Counted in steps, so that repeats are added up before they are shuffled by session.
+    """
+    session = F.col("session_key") if "session_key" in df.columns else F.lit(None).cast("long")
+    return (df.groupBy(session.alias("session_key"), "_key", "_id").agg(F.count("*").alias("n"))
+            .groupBy("session_key", "_key").agg(F.sum("n").alias("n"), F.count("*").alias("ids"))
+            .groupBy("session_key").agg(F.sum("n").alias("stored_rows"),
+                                        F.count("*").alias("records"),
+                                        F.sum("ids").alias("versions")))
+
+
 def write_feed(df: DataFrame, path: str, ts_col: str = "date",
                cluster_by: tuple[str, ...] = ("session_key", "driver_number")) -> None:
     """Append rows to a day-partitioned feed table, clustered within files.

@@ -53,7 +53,8 @@ def _sort_key(v):
     if v is None:
         return (1, "")
     if isinstance(v, (int, float)) and not isinstance(v, bool):
-        return (0, f"{float(v):.6e}")
+        # Keys of many digits must not tie; fractions may differ in their last ones.
+        return (0, f"{float(v):.{15 if float(v).is_integer() else 6}e}")
     return (0, str(v))
 
 

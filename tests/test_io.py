@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pitwall import jobs
 from pitwall.schemas import FEEDS, required_columns
 from pitwall.sources import export, landing
-from pitwall.sources.feeds import Feeds, read_delivered, read_feed, write_feed
+from pitwall.sources.feeds import Feeds, read_delivered, read_feed, write_feed, write_feed_table
 
 
 def _multiset(df):
@@ -94,6 +94,11 @@ def test_ingest_batch_logs_and_moves_pointer(spark, small, tmp_path):
     assert bad.status == "quarantined" and bad.error_message.startswith("Missing")
     assert spark.read.parquet(f"{root}/manifest/ingest_objects").count() == 2
     assert spark.read.parquet(f"{root}/manifest/ingest_runs").count() == 2
+    again = jobs.ingest_feed_batch(laps, root, "live_timing", "laps", 2024, 3, "Race",
+                                   "20240519T120000Z", required_columns("laps")).first()
+    assert again.row_count == ok.row_count  # a rerun replaces its log rows
+    assert spark.read.parquet(f"{root}/manifest/ingest_objects").count() == 2
+    assert spark.read.parquet(f"{root}/manifest/ingest_runs").count() == 2
     pointer = jobs.read_pointer(spark, f"{root}/manifest/latest_objects").collect()
     assert [p.latest_ingest_run_id for p in pointer] == ["20240519T120000Z"]
 
@@ -176,3 +181,32 @@ def test_export_covers_every_present_feed(spark, small, tmp_path):
         "sessions", "position", "location"}
     with pytest.raises(ValueError):
         export.export_sessions({"unknown": spots}, spots, str(tmp_path / "none"))
+
+
+def test_slices_without_a_session_level_lose_it_in_their_path(spark, tmp_path):
+    # Made-up rows: one slice has no session type.
+    batch = spark.createDataFrame([(1, 2024, "Race"), (2, 2024, None), (3, 2024, None)],
+                                  "id long, y long, s string")
+    levels = {"year": "y", "session": "s"}
+    found = landing.land_slices(batch, levels, str(tmp_path), "live_timing", "laps", "R1")
+    assert {(r.session_type, r.rows) for r in found.collect()} == {("Race", 1), (None, 2)}
+    for r in found.collect():
+        assert spark.read.parquet(r.uri).select("id").count() == r.rows
+    empty = landing.land_slices(batch.limit(0), levels, str(tmp_path), "live_timing", "laps", "R2")
+    assert empty.count() == 0
+
+
+@pytest.mark.parametrize("feed", ["laps", "weather", "position", "sessions"])
+def test_feed_tables_keep_every_version_in_their_layout(spark, medium, tmp_path, feed):
+    raw, path = read_feed(spark, medium, feed), str(tmp_path / feed)
+    merge_small = "spark.sql.adaptive.coalescePartitions.enabled"  # would leave one file
+    spark.conf.set(merge_small, False)
+    write_feed_table(raw.repartition(3), feed, path)
+    spark.conf.unset(merge_small)
+    table = spark.read.parquet(path)
+    assert ("day" in table.columns) == (feed == "position")
+    assert table.select(raw.columns).exceptAll(raw).isEmpty() and table.count() == raw.count()
+    if feed in ("laps", "weather"):  # a file covers few sessions
+        files = table.groupBy(F.input_file_name()).agg(F.count_distinct("session_key").alias("n"))
+        sessions = table.select("session_key").distinct().count()
+        assert files.count() > 1 and files.agg(F.max("n")).first()[0] < sessions
