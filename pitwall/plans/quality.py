@@ -209,9 +209,11 @@ def check_relationships(models: Mapping[str, DataFrame]) -> DataFrame:
     ])
 
 
-def model_check_counts(model: str, df: DataFrame) -> DataFrame:
+def model_check_counts(model: str, df: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Unique, not-null and accepted-value failures of one model in one pass.
 
+    With ``by``, failures are counted for each value of these columns, which come first.
+
     With a unique column the rows are grouped by it once (map-side partial
     counts); each group carries its NULL and outside-the-set counts for the
     other declared columns, and one small global aggregate then yields every
@@ -226,25 +228,50 @@ def model_check_counts(model: str, df: DataFrame) -> DataFrame:
     rows = []
     if unique:
         key = unique[0]
-        groups = df.groupBy(F.col(key).alias("__k")).agg(
+        groups = df.groupBy(*by, F.col(key).alias("__k")).agg(
             F.count(F.lit(1)).alias("__n"), *partial)
-        totals = groups.agg(
+        totals = groups.groupBy(*by).agg(
             F.count_if(F.col("__k").isNotNull() & (F.col("__n") > 1)).alias(f"u_{key}"),
             *[F.sum(f"n_{c}").alias(f"n_{c}") for c in nulls],
             *[F.sum(f"a_{c}").alias(f"a_{c}") for c, _ in accepted])
     else:
-        totals = df.agg(*partial)
+        totals = df.groupBy(*by).agg(*partial)
     for c in unique:
         rows.append(("unique", c, f"u_{c}"))
     for c in nulls:
         rows.append(("not_null", c, f"n_{c}"))
     for c, _ in accepted:
         rows.append(("accepted_values", c, f"a_{c}"))
-    return totals.select(F.explode(F.array(*[
+    return totals.select(*by, F.explode(F.array(*[
         F.struct(F.lit(model).alias("model"), F.lit(check).alias("check_name"),
                  F.lit(col).alias("column_name"),
                  F.coalesce(F.col(metric), F.lit(0)).cast("bigint").alias("failures"))
-        for check, col, metric in rows])).alias("r")).select("r.*")
+        for check, col, metric in rows])).alias("r")).select(*by, "r.*")
+
+
+#: Models whose rows belong to one session. Their hashed ids contain the session key, so
+#: that a repeated id lies within one session.
+SESSION_MODELS = ["stage_sessions", "stage_drivers", "stage_laps", "stage_stints", "stage_pit",
+                  "stage_position", "stage_weather", "stage_championship_drivers",
+                  "stage_car_data", "stage_race_control", "fct_race_results", "fct_qualifying",
+                  "fct_lap_analysis", "fct_pitstops"]
+
+
+def session_failures(models: Mapping[str, DataFrame]) -> DataFrame:
+    """The checks that fail in each session, with their number of failures.
+
+    Added up over all sessions, these are the failures of :func:`quality_report`.
+    """
+    by = ("session_key",)
+    found = [model_check_counts(m, models[m], by) for m in SESSION_MODELS if m in models]
+    whole = {("stage_laps", "lap_times_positive"): check_lap_times_positive(models["stage_laps"]),
+             ("fct_lap_analysis", "no_orphan_laps"): check_no_orphan_laps(
+                 models["fct_lap_analysis"], models["fct_race_results"])}
+    found += [rows.groupBy(*by).agg(F.count(F.lit(1)).alias("failures")).select(
+        *by, F.lit(model).alias("model"), F.lit(check).alias("check_name"),
+        F.lit(None).cast("string").alias("column_name"), "failures")
+        for (model, check), rows in whole.items()]
+    return _union(found).where("failures > 0")
 
 
 def quality_report(models: Mapping[str, DataFrame]) -> DataFrame:

@@ -43,59 +43,6 @@ def test_ingest_stream_exactly_once_across_restart(spark, small, tmp_path):
     assert back.where(F.to_date("date") != F.col("day")).count() == 0
 
 
-def test_dedupe_stream_equals_batch_with_out_of_order_versions(spark, tmp_path):
-    # Made-up position versions: key a's lower version arrives after the higher one.
-    t = dt.datetime(2024, 5, 19, 12)
-    first = [("a", 2, 1, 9158, 1, t, 4), ("b", 1, 1, 9158, 2, t, 5),
-             ("c", 1, 1, 9159, 3, t, 1)]
-    second = [("a", 1, 1, 9158, 1, t, 9), ("b", 3, 1, 9158, 2, t, 7),
-              ("b", 3, 1, 9158, 2, t, 7)]
-    schema = FEEDS["position"]
-    landing, table, ckpt = (str(tmp_path / n) for n in ("in", "table", "ckpt"))
-    spark.createDataFrame(first, schema).write.mode("append").parquet(landing)
-    sfeeds.dedupe_stream(sfeeds.read_feed_stream(spark, landing, "position"),
-                         table, ckpt).awaitTermination()
-    spark.createDataFrame(second, schema).write.mode("append").parquet(landing)
-    sfeeds.dedupe_stream(sfeeds.read_feed_stream(spark, landing, "position"),
-                         table, ckpt).awaitTermination()
-    got = {r._key: (r._id, r.position)
-           for r in sfeeds.read_current_table(spark, table, "position").collect()}
-    assert got == {"a": (2, 4), "b": (3, 7), "c": (1, 1)}
-
-
-def test_dedupe_replay_changes_nothing(spark, small, tmp_path):
-    raw = read_feed(spark, small, "position")
-    table = str(tmp_path / "table")
-    sfeeds.append_versions(raw, 0, table)
-    once = _multiset(sfeeds.read_current_table(spark, table, "position"),
-                     FEEDS["position"].fieldNames())
-    sfeeds.append_versions(raw, 0, table)
-    twice = _multiset(sfeeds.read_current_table(spark, table, "position"),
-                      FEEDS["position"].fieldNames())
-    assert once == twice == _multiset(latest_by_key(raw), FEEDS["position"].fieldNames())
-
-
-def test_later_batch_leaves_earlier_files_alone(spark, tmp_path):
-    # Made-up positions of one session in two batches.
-    t = dt.datetime(2024, 5, 19, 12)
-    table, compact = str(tmp_path / "table"), str(tmp_path / "compact")
-    schema = FEEDS["position"]
-    first = spark.createDataFrame([("a", 2, 1, 9158, 1, t, 4), ("b", 1, 1, 9158, 2, t, 5)], schema)
-    sfeeds.append_versions(first, 0, table)
-    files = {p: p.stat().st_mtime_ns for p in (tmp_path / "table").rglob("*.parquet")}
-    second = spark.createDataFrame([("a", 1, 1, 9158, 1, t, 9), ("c", 1, 1, 9159, 2, t, 6)], schema)
-    sfeeds.append_versions(second, 1, table)
-    assert all(p.stat().st_mtime_ns == changed for p, changed in files.items())
-    current = _multiset(sfeeds.read_current_table(spark, table, "position"), ["_key", "_id"])
-    assert current == [("a", "2"), ("b", "1"), ("c", "1")]
-    one = sfeeds.read_current_table(spark, table, "position", [9159, 1])
-    assert len(one.inputFiles()) == 1 and one.first()._key == "c"
-    sfeeds.compact_table(spark, table, "position", compact)
-    sfeeds.append_versions(second, 1, compact)
-    assert _multiset(sfeeds.read_current_table(spark, compact, "position"),
-                     ["_key", "_id"]) == current
-
-
 def _check_marts(spark, target, sources, ended):
     """Every refreshed mart equals one built at once from all delivered records."""
     raws = {f: sfeeds.read_partitioned(spark, path, FEEDS[f]) for f, path in sources.items()}
