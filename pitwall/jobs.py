@@ -310,6 +310,19 @@ def build_race_lap_chart(spark, root):
     return timing.race_lap_chart(f.sessions, f.laps)
 
 
+def build_pit_stop_cost(spark, root):
+    """Places and time that each race pit stop cost."""
+    f = _staged(spark, root)
+    return timing.pit_stop_cost(pitstops(f), f.sessions, timing.race_lap_chart(f.sessions, f.laps),
+                                f.race_control)
+
+
+def build_driver_team_history(spark, root):
+    """From when to when each driver drove for each team."""
+    f = _staged(spark, root)
+    return dims.driver_team_history(f.drivers, f.sessions)
+
+
 def build_timing_corrections(spark, root):
     """Every change that later versions made to times, positions and points."""
     f = _feeds(spark, root)
@@ -614,6 +627,35 @@ def build_export_recent_sessions(spark, root, out_root=None, as_of=None,
     return per_session.unionByName(per_meeting)
 
 
+def publish_feeds(feeds: dict[str, DataFrame], recent: DataFrame, out_root: str,
+                  warehouse: str) -> DataFrame:
+    """Export, stage and check feeds that no mart reads.
+
+    The raw rows of the ``recent`` sessions go to ``out_root``, the current versions of all
+    records to a table ``stage_<feed>`` in ``warehouse``. Failed checks are reported and
+    remove no rows. Returns one row per feed, also for an empty one.
+    """
+    selected, skipped = export.selected_sessions(recent)
+    export.report_skipped(skipped)
+    exported = (export.export_sessions(feeds, selected, out_root).groupBy("collection")
+                .agg(F.sum("rows").alias("exported_rows")))
+
+    def publish(feed: str) -> DataFrame:
+        staged = _publish(stg.STAGERS[feed](feeds[feed]), warehouse, f"stage_{feed}")
+        failed = quality.model_check_counts(f"stage_{feed}", staged)
+        of = lambda check: F.coalesce(F.sum(F.when(F.col("check_name") == check,
+                                                   F.col("failures"))), F.lit(0))
+        return failed.agg(of("unique").alias("repeated_ids"), of("not_null").alias("null_values")
+                          ).select(F.lit(feed).alias("feed"),
+                                   F.lit(staged.count()).cast("long").alias("staged_rows"), "*")
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        published = union_all(list(pool.map(publish, feeds)))
+    return published.join(exported, published["feed"] == exported["collection"], "left").select(
+        "feed", F.coalesce("exported_rows", F.lit(0)).cast("long").alias("exported_rows"),
+        "staged_rows", "repeated_ids", "null_values")
+
+
 # Validated ingest ------------------------------------------------------------
 
 def ingest_feed_batch(batch: DataFrame, root: str, source: str, dataset: str,

@@ -209,22 +209,28 @@ def safety_car_periods(race_control: DataFrame) -> DataFrame:
                                  F.col("next_close").alias("period_end"))
 
 
+def with_safety_car(df: DataFrame, race_control: DataFrame, at: str) -> DataFrame:
+    """``df`` with ``under_safety_car``: whether the instant ``at`` lies in a safety-car
+    period of its session, both ends included; false for a NULL instant."""
+    # A session has a handful of safety-car periods, so they travel as one array.
+    periods = (safety_car_periods(race_control).groupBy("session_key")
+               .agg(F.collect_list(F.struct("period_start", "period_end")).alias("periods")))
+    held = F.exists("periods", lambda p: (F.col(at) >= p["period_start"])
+                    & (p["period_end"].isNull() | (F.col(at) <= p["period_end"])))
+    return df.join(periods, "session_key", "left").withColumn(
+        "under_safety_car", F.coalesce(held, F.lit(False))).drop("periods")
+
+
 def flag_accurate_laps(laps: DataFrame, pit: DataFrame,
                        race_control: DataFrame) -> DataFrame:
     """Laps usable for pace: not out-laps, not pit laps, not under safety car."""
     lap_key = ["session_key", "driver_number", "lap_number"]
     pit_laps = pit.select(*lap_key).distinct().withColumn(
         "in_pit", F.lit(True))
-    # A session has a handful of safety-car periods, so they travel as one array.
-    periods = (safety_car_periods(race_control).groupBy("session_key")
-               .agg(F.collect_list(F.struct("period_start", "period_end")).alias("periods")))
-    out = laps.join(pit_laps, lap_key, "left").join(periods, "session_key", "left")
-    start = F.col("lap_start_time")
-    under_sc = F.exists("periods", lambda p: (start >= p["period_start"])
-                        & (p["period_end"].isNull() | (start <= p["period_end"])))
+    out = with_safety_car(laps.join(pit_laps, lap_key, "left"), race_control, "lap_start_time")
     bad = (F.coalesce(F.col("is_pit_out_lap"), F.lit(False))
            | F.coalesce(F.col("in_pit"), F.lit(False))
-           | F.coalesce(under_sc, F.lit(False)))
+           | F.col("under_safety_car"))
     return out.select("lap_id", "session_key", "driver_number", "lap_number",
                       (~bad).alias("is_accurate"))
 

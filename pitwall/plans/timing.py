@@ -9,6 +9,7 @@ from pitwall.operators.intervals import match_intervals
 from pitwall.operators.latest import top_per_group
 from pitwall.operators.rewrite import union_all
 from pitwall.plans.facts import QUALIFYING_TYPES, race_sessions, session_rows
+from pitwall.plans.metrics import with_safety_car
 
 #: No lap lasts longer; the bound keeps the end of an absurd one within the calendar.
 LONGEST_LAP_SECONDS = 1e9
@@ -101,6 +102,31 @@ def race_lap_chart(sessions: DataFrame, laps: DataFrame) -> DataFrame:
     return chart.withColumn("places_gained", before - F.col("lap_position"))
 
 
+def pit_stop_cost(pitstops: DataFrame, sessions: DataFrame, chart: DataFrame,
+                  race_control: DataFrame) -> DataFrame:
+    """Places and time to the leader that each race pit stop cost.
+
+    The driver's place and gap on the lap before the stop are compared with those on the lap
+    after it, so the laps into and out of the pits lie between. ``chart`` is a
+    :func:`race_lap_chart`; without a row there, a side and the differences are NULL.
+    """
+    def side(name: str, offset: int) -> DataFrame:
+        return chart.select("session_key", "driver_number",
+                            (F.col("lap_number") - offset).alias("lap_number"),
+                            F.col("lap_position").alias(f"position_{name}"),
+                            F.col("gap_to_leader_seconds").alias(f"gap_{name}"))
+
+    lap = ["session_key", "driver_number", "lap_number"]
+    stops = (pitstops.select(*lap, "pit_time")
+             .join(race_sessions(sessions).select("session_key"), "session_key", "left_semi")
+             .join(side("before", -1), lap, "left").join(side("after", 1), lap, "left"))
+    return with_safety_car(stops, race_control, "pit_time").select(
+        *lap, "pit_time", "position_before", "position_after",
+        (F.col("position_after") - F.col("position_before")).alias("places_lost"),
+        (F.col("gap_after") - F.col("gap_before")).alias("time_lost_seconds"),
+        "under_safety_car")
+
+
 #: The measure of each feed on which published results rest.
 CORRECTED = {"laps": "lap_duration", "position": "position",
              "championship_drivers": "points_current", "pit": "stop_duration"}

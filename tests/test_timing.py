@@ -7,6 +7,7 @@ import pytest
 
 from pitwall import jobs
 from pitwall.operators.intervals import match_intervals
+from pitwall.plans import dimensions as dims
 from pitwall.plans import timing
 from pitwall.plans.sql import oracle_queries
 from pitwall.plans.staging import StagedFeeds
@@ -17,7 +18,8 @@ START = dt.datetime(2024, 5, 19, 13)
 
 
 @pytest.mark.parametrize("name", ["telemetry_by_lap", "qualifying_phase_times",
-                                  "race_lap_chart", "timing_corrections"])
+                                  "race_lap_chart", "timing_corrections", "pit_stop_cost",
+                                  "driver_team_history"])
 @pytest.mark.parametrize("folder", ["small", "medium", "odd"])
 def test_query_matches_oracle(spark, request, folder, name):
     root = request.getfixturevalue(folder)
@@ -104,3 +106,19 @@ def test_corrections_ignore_order_and_repeats(spark):
                       for r in found)
     assert versions(range(6)) == versions([5, 5, 3, 0, 4, 2, 1, 0]) == [
         (2, 1, 80.0, 81.0), (4, 3, 81.0, None), (6, 5, None, 80.0)]
+
+
+def test_a_driver_who_returns_to_a_team_starts_a_new_spell(spark):
+    days = [1, 2, 3, None, 4, 5]
+    sessions = _feed(spark, "sessions", *(
+        {"session_key": i, "date_start": day and _at(86_400 * day)} for i, day in enumerate(days)))
+    teams = ["Red", " red", "Blue", "Green", " ", "RED "]  # made-up names
+    drivers = _feed(spark, "drivers", *({"session_key": i, "driver_number": 4, "team_name": team}
+                                        for i, team in enumerate(teams)))
+    staged = StagedFeeds({"sessions": sessions, "drivers": drivers})
+    spells = dims.driver_team_history(staged.drivers, staged.sessions).orderBy("spell_number")
+    assert [(r.spell_number, r.team_name, r.valid_from, r.valid_to, r.sessions)
+            for r in spells.collect()] == [
+        (1, "red", _at(86_400), _at(86_400 * 3), 2), (2, "blue", _at(86_400 * 3),
+                                                      _at(86_400 * 5), 1),
+        (3, "red", _at(86_400 * 5), None, 1)]
