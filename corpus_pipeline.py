@@ -35,25 +35,39 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
                                        .otherwise(F.col("n_chars"))).drop("dropped_lines")
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``__row``, a number of its own for each row.
+
+    It follows from the place in the stored files, so it is the same in every read.
+    """
+    return docs.withColumn("__row", F.monotonically_increasing_id())
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates.
+    """Keep one document of each group of near-duplicates: that with the smallest id.
 
-    Of rows that repeat an id, one stays. Documents without an id all stay.
+    Rows are compared by their texts alone. Of rows that repeat the smallest id, the first
+    stays; a row without an id stays where no row of its group has one.
     """
-    groups = simhash.near_duplicates(docs, words=4, max_bits=4)
-    first = groups.where("doc_id = component_id").select("doc_id")
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where("doc_id IS NULL"))
+    rows = numbered(docs)
+    groups = simhash.near_duplicates(rows, words=4, max_bits=4, doc_id="__row").select(
+        F.col("doc_id").alias("__row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("a"), "doc_id", "__row")
+    first = (groups.join(rows.select("__row", "doc_id"), "__row").groupBy("component_id")
+             .agg(F.min(order).alias("first")).select("first.__row"))
+    return rows.join(first, "__row", "left_semi").drop("__row")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item, as a copy or reworded.
 
-    Documents without an id all stay.
+    Each row is judged by its own text, whether or not its id is null or repeated.
     """
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    found = decontamination.find_passages(docs, benchmark).select("doc_id")
-    return docs.join(found, "doc_id", "left_anti")
+    rows = numbered(docs)
+    found = decontamination.find_passages(rows, benchmark, doc_id="__row")
+    return rows.join(found.select(F.col("doc_id").alias("__row")), "__row", "left_anti").drop(
+        "__row")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
