@@ -4,8 +4,8 @@ Documents are read as passages over the words that the benchmark uses. A
 randomised singular value decomposition of all passages' TF-IDF vectors gives a
 space of few dimensions, in which passages and benchmark items are compared by
 cosine. For each pair that is close, the longest common subsequence of words
-decides: nearly all of an item is a copy; a good part of it counts as reworded
-if the item's answer is there too.
+decides: nearly all of an item is a copy; half of it counts as reworded if the
+item's answer is there too, or a good part of its rarest words where no answer is known.
 
 The benchmark is the query set. It is small and travels to every task; the
 corpus is read in place, and only sums over it and matches leave a task.
@@ -33,9 +33,11 @@ PASSAGE = 64  # words in a passage of the decomposition
 DIMENSIONS = 104
 OVERSAMPLING = 8
 #: Cosine from which a window and an item are compared word by word.
-CLOSE = 0.45
+CLOSE = 0.4
 #: Share of an item's words that a copy has in order, and a reworded passage.
-COPY, REWORDED = 0.8, 0.6
+COPY, REWORDED = 0.8, 0.5
+#: Share of the rarest words that stand in for an answer and must be there.
+RARE_WORDS = 0.4
 
 
 def split_words(text: str | None) -> list[str]:
@@ -45,14 +47,22 @@ def split_words(text: str | None) -> list[str]:
 
 
 class Item:
-    """A benchmark item as word numbers, and those of its answer."""
+    """A benchmark item as word numbers, and those of its answer.
 
-    def __init__(self, item_id: int, words: list[int], answer: list[int]):
+    A reworded item must have the share ``needed`` of the answer's words.
+    """
+
+    def __init__(self, item_id: int, words: list[int], answer: list[int], needed: float = 1.0):
         self.item_id, self.words, self.answer = item_id, words, frozenset(answer)
+        self.needed = needed * len(self.answer)
         self.where: dict[int, int] = {}  # a bit for each place of a word
         for i, word in enumerate(words):
             self.where[word] = self.where.get(word, 0) | 1 << i
 
+    def answered(self, words: list[int]) -> bool:
+        """Whether enough of the answer is among some words."""
+        return len(self.answer.intersection(words)) >= self.needed
+
     def common(self, words: list[int], least: float = 0.0) -> float:
         """Share of the item in its longest common subsequence with ``words``; 0 if
         they miss too many of its words to reach the share ``least``."""
@@ -185,7 +195,7 @@ class Searcher:
                 item, start = group[i], max(0, (2 * window - 3) * size // 4)
                 words = doc[start:(2 * window + 7) * size // 4].tolist()
                 share = item.common(words, REWORDED)
-                if share >= COPY or share >= REWORDED and item.answer.issubset(words):
+                if share >= COPY or share >= REWORDED and item.answered(words):
                     if i not in best or share > best[i][2]:
                         best[i] = item.item_id, start, share, share >= COPY
             found += best.values()
@@ -216,8 +226,9 @@ def find_passages(df: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", t
 
     The rows hold ``doc_id``, ``item_id``, ``first_word`` (where the passage is,
     roughly), ``common`` (share of the item's words found in order) and ``copy``
-    (false if reworded). ``answer`` names a benchmark column. Without one, the
-    rarest quarter of an item's words is its answer.
+    (false if reworded). ``answer`` names a benchmark column, all of whose words a
+    reworded item must have. Where it has none, two in five of the item's rarest quarter of
+    words are enough.
 
     Null and empty texts hold no item, and items without words are held by no
     document. Repeated rows are all reported. Other columns are ignored.
@@ -239,8 +250,9 @@ def find_passages(df: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", t
     for name, own, answered in rows:
         own = [numbers[w] for w in own]
         rare = sorted(set(own), key=lambda w: (-rarity[w], w))
-        answered = [numbers[w] for w in answered] or rare[:max(1, len(rare) // 4)]
-        items.append(Item(name, own, answered))
+        answered = [numbers[w] for w in answered]
+        items.append(Item(name, own, answered) if answered else
+                     Item(name, own, rare[:max(1, len(rare) // 4)], RARE_WORDS))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         searcher = Searcher(items, vectors)

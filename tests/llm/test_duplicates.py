@@ -99,6 +99,27 @@ def test_benchmark_passages_are_found_copied_or_reworded(spark):
     assert decontamination.find_passages(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_most_items_are_found_with_seven_tenths_of_their_words(spark):
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefgh", k=4)) for _ in range(3000)]  # made-up words
+    often = [1 / (rank + 3) for rank in range(3000)]  # as in natural language
+    text = lambda n: rng.choices(words, often, k=n)
+    items = [text(rng.randint(15, 55)) for _ in range(80)]
+    texts = [" ".join(text(300)) for _ in range(300)]
+    for n, item in enumerate(items * 2):
+        kept = set(rng.sample(range(len(item)), -(-7 * len(item) // 10)))
+        part = [word if i in kept else text(1)[0] for i, word in enumerate(item)
+                if i in kept or n < 80]  # others are replaced, or left out
+        texts.append(" ".join(text(rng.randint(0, 150)) + part + text(rng.randint(0, 150))))
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)],
+                                      "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in
+             decontamination.find_passages(documents(spark, texts), benchmark).collect()}
+    hits = sum((300 + n, n % 80) in found for n in range(160))
+    assert hits >= 0.9 * 160
+    assert len(found) == hits
+
+
 def test_a_benchmark_item_that_every_document_holds(spark):
     benchmark = spark.createDataFrame([(1, SENTENCE)], "item_id long, text string")
     for n in (1, 30):
