@@ -58,17 +58,18 @@ class Item:
         self.where: dict[int, int] = {}  # a bit for each place of a word
         for i, word in enumerate(words):
             self.where[word] = self.where.get(word, 0) | 1 << i
+        self.distinct = frozenset(self.where)
 
-    def answered(self, words: list[int]) -> bool:
+    def answered(self, held: set[int]) -> bool:
         """Whether enough of the answer is among some words."""
-        return len(self.answer.intersection(words)) >= self.needed
+        return len(self.answer & held) >= self.needed
 
-    def common(self, words: list[int], least: float = 0.0) -> float:
+    def common(self, words: list[int], held: set[int], least: float = 0.0) -> float:
         """Share of the item in its longest common subsequence with ``words``; 0 if
-        they miss too many of its words to reach the share ``least``."""
+        they miss too many of its words to reach the share ``least``. ``held`` has each of
+        ``words`` once."""
         size = len(self.words)
-        missing = len(self.where) - len(self.where.keys() & words)
-        if missing > (1 - least) * size:
+        if len(self.distinct) - len(self.distinct & held) > (1 - least) * size:
             return 0.0
         places = [place for word in words if (place := self.where.get(word))]
         full = (1 << size) - 1
@@ -191,11 +192,15 @@ class Searcher:
             group, places = self.by_size.get(size, ([], windows[:0]))
             cosines = windows @ places.T / self._length(windows)
             best: dict[int, tuple[int, int, float, bool]] = {}
+            read = None
             for window, i in np.argwhere(cosines >= CLOSE).tolist():
-                item, start = group[i], max(0, (2 * window - 3) * size // 4)
-                words = doc[start:(2 * window + 7) * size // 4].tolist()
-                share = item.common(words, REWORDED)
-                if share >= COPY or share >= REWORDED and item.answered(words):
+                if window != read:  # a window is often close to several items
+                    read, start = window, max(0, (2 * window - 3) * size // 4)
+                    words = doc[start:(2 * window + 7) * size // 4].tolist()
+                    held = set(words)
+                item = group[i]
+                share = item.common(words, held, REWORDED)
+                if share >= COPY or share >= REWORDED and item.answered(held):
                     if i not in best or share > best[i][2]:
                         best[i] = item.item_id, start, share, share >= COPY
             found += best.values()
