@@ -199,8 +199,9 @@ class Searcher:
                     words = doc[start:(2 * window + 7) * size // 4].tolist()
                     held = set(words)
                 item = group[i]
-                share = item.common(words, held, REWORDED)
-                if share >= COPY or share >= REWORDED and item.answered(held):
+                least = REWORDED if item.answered(held) else COPY
+                share = item.common(words, held, least)
+                if share >= least:
                     if i not in best or share > best[i][2]:
                         best[i] = item.item_id, start, share, share >= COPY
             found += best.values()
