@@ -183,6 +183,26 @@ def test_export_covers_every_present_feed(spark, small, tmp_path):
         export.export_sessions({"unknown": spots}, spots, str(tmp_path / "none"))
 
 
+def test_meetings_of_a_year_are_exported_together(spark, tmp_path):
+    rows = spark.range(1, 13).selectExpr("id AS meeting_key", "2020 + id % 2 AS year", "id AS n")
+    rows = rows.union(rows).localCheckpoint()
+
+    def newest_job():
+        return max(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+
+    jobs_run = []
+    for meetings in (2, 12):  # both years either way
+        chosen = rows.where(F.col("meeting_key") <= meetings).drop("n")
+        before = newest_job()
+        found = export.export_meetings({"meetings": rows}, chosen, str(tmp_path)).collect()
+        jobs_run.append(newest_job() - before)
+        assert sorted((r.year, r.meeting_key, r.rows) for r in found) == sorted(
+            (2020 + m % 2, m, 2) for m in range(1, meetings + 1))
+    assert jobs_run[1] <= jobs_run[0] + 4
+    folder = f"{tmp_path}/collection=meetings/year=2021/meeting=7"
+    assert {tuple(r) for r in spark.read.parquet(folder).collect()} == {(7, 2021, 7)}
+
+
 def test_slices_without_a_session_level_lose_it_in_their_path(spark, tmp_path):
     # Made-up rows: one slice has no session type.
     batch = spark.createDataFrame([(1, 2024, "Race"), (2, 2024, None), (3, 2024, None)],
