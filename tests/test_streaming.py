@@ -93,3 +93,11 @@ def test_refresh_stream_equals_batch_for_finished_sessions(spark, small, tmp_pat
     (last.withColumn("_id", F.col("_id") + 1).withColumn("is_cancelled", F.lit(True))
      .write.mode("append").partitionBy("session_key").parquet(sources["sessions"]))
     assert _check_marts(spark, target, sources, run(1)) == before - {gone}
+
+
+def test_small_session_folders_are_written_by_several_tasks(spark, tmp_path):
+    rows = spark.range(40).selectExpr("id AS session", "id * 2 AS n")
+    season_marts.replace_parts(rows, "session", list(range(41)), str(tmp_path))
+    tasks = {path.name.split("-")[1] for path in tmp_path.glob("session=*/*.parquet")}
+    assert len(tasks) > 1
+    assert season_marts.read_parts(spark, str(tmp_path), "session").count() == 40
