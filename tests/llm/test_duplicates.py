@@ -68,6 +68,14 @@ def test_repeated_lines_with_any_white_space_or_none(spark):
         0: [], 1: [0], 2: [0], 3: [0], 4: [0]}
 
 
+def test_every_kind_of_white_space_parts_words(spark):
+    spaces = line_dedup.SPACES + line_dedup.WIDE_SPACES
+    assert len(spaces) == 27 and all(space.isspace() for space in spaces)
+    texts = ["one two three", *(f"one{space}two three" for space in spaces)]
+    found = line_dedup.drop_repeated_lines(documents(spark, texts)).collect()
+    assert {row.doc_id for row in found if row.dropped_lines == [0]} == set(range(1, 28))
+
+
 def test_long_lines_may_differ_in_a_tenth_of_their_words(spark):
     words = [f"word{i}" for i in range(40)]
     near = ["new", *words[:9], "other", *words[10:20], *words[21:33], "last", *words[34:]]
