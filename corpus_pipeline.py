@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pitwall.llm import decontamination, line_dedup, simhash, toxicity
 from pitwall.llm.components import stored
-from pitwall.llm.queries import bpe_digests
+from pitwall.llm.queries import bpe_digests, bpe_encoded
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,8 +71,11 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the documents with byte-level BPE and decode them again."""
-    return bpe_digests(docs)
+    """Encode the documents with byte-level BPE and decode them again.
+
+    The ids are stored in between, so that a task needs one Python process at a time.
+    """
+    return bpe_digests(stored(bpe_encoded(docs), "token-ids"))
 
 
 #: Whole texts make large batches, which executors hold twice: in the JVM and in Python.

@@ -2,13 +2,17 @@
 
 import base64
 import hashlib
+import os
+import tempfile
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 from tests.llm.rows import ODD_TEXTS, documents
 
 from pitwall.llm import archive, sharding
+from pitwall.llm.components import CLEAN_UP, stored
 from pitwall.session import new_folder
 
 
@@ -49,3 +53,20 @@ def test_written_shards_hold_all_rows(spark):
     assert written.drop("shard").exceptAll(docs.drop("shard")).count() == 0
     assert written.count() == docs.count()
     assert {row.shard for row in written.select("shard").distinct().collect()} == {"a", "b", "c"}
+
+
+def test_a_stored_step_leaves_no_shuffle_files(spark):
+    setting = spark.sparkContext.getConf().get("spark.local.dir", tempfile.gettempdir())
+    roots = os.environ.get("SPARK_LOCAL_DIRS", setting).split(",")
+    shuffled = lambda: {path for root in roots for path in
+                        Path(root).glob("blockmgr-*/*/shuffle_*.data")}
+    rows = spark.range(10_000).selectExpr("id % 700 AS key").groupBy("key").count()
+    before, kept = shuffled(), spark.conf.get(CLEAN_UP)
+    path = new_folder(spark, "counts")
+    rows.write.parquet(path)
+    plain = shuffled()
+    assert plain - before  # so the files are looked for in the right place
+    assert stored(rows, "counts").count() == 700
+    assert spark.conf.get(CLEAN_UP) == kept
+    new = shuffled() - plain
+    assert len(new) <= 1  # that of the count above
