@@ -60,13 +60,13 @@ def test_a_stored_step_leaves_no_shuffle_files(spark):
     roots = os.environ.get("SPARK_LOCAL_DIRS", setting).split(",")
     shuffled = lambda: {path for root in roots for path in
                         Path(root).glob("blockmgr-*/*/shuffle_*.data")}
-    rows = spark.range(10_000).selectExpr("id % 700 AS key").groupBy("key").count()
+    counts = lambda: spark.range(10_000).selectExpr("id % 700 AS key").groupBy("key").count()
     before, kept = shuffled(), spark.conf.get(CLEAN_UP)
     path = new_folder(spark, "counts")
-    rows.write.parquet(path)
+    counts().write.parquet(path)
     plain = shuffled()
     assert plain - before  # so the files are looked for in the right place
-    assert stored(rows, "counts").count() == 700
+    rows = stored(counts(), "counts")
+    assert not shuffled() - plain
     assert spark.conf.get(CLEAN_UP) == kept
-    new = shuffled() - plain
-    assert len(new) <= 1  # that of the count above
+    assert rows.count() == 700
