quality_report: find repeated ids by the columns under them

Symptom: The report shuffled 225 MB for 0.07 GB of feeds, over three times what it reads.
Evidence: Half of it, 114 MB, was telemetry regrouped by telemetry_id, whose random hex digits hardly compress.
Fix: Where the report computes the ids itself, rows are grouped by the numbers and instants that an id is a hash of. Ids read back from tables are still compared as they are.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 610 -> 497 s, shuffle 2.37 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 671 -> 604 MB; at 6 GB of input CPU 2170 -> 1528 s, shuffle 15.79 -> 11.63 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 3.43 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 537 -> 503 MB; with hot keys, at 1 GB of input CPU 653 -> 496 s, shuffle 2.37 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 671 -> 604 MB.

@@ -408,7 +408,7 @@ def build_check_relationships(spark, root):
 
 def build_quality_report(spark, root):
     """Every declared check with its failure count."""
-    return quality.quality_report(check_models(_feeds(spark, root)))
+    return quality.quality_report(check_models(_feeds(spark, root)), staged_here=True)
 
 
 # Calendar and dispatch ---------------------------------------------------------

@@ -43,6 +43,24 @@ UNIQUE_COLUMNS: list[tuple[str, str]] = [
     ("fct_pitstops", "pit_stop_id"),
 ]
 
+# The columns that the unique id of a staged model is a hash of. Only numbers and instants:
+# texts may hold the separator, and then different rows can share an id.
+HASHED_COLUMNS: dict[str, list[str]] = {
+    "stage_laps": ["session_key", "driver_number", "lap_number"],
+    "stage_car_data": ["session_key", "driver_number", "recorded_at"],
+    "stage_weather": ["session_key", "recorded_at"],
+    "stage_stints": ["session_key", "driver_number", "stint_number"],
+    "stage_position": ["session_key", "driver_number", "recorded_at"],
+    "stage_pit": ["session_key", "driver_number", "lap_number"],
+    "stage_drivers": ["session_key", "driver_number"],
+    "stage_championship_drivers": ["session_key", "driver_number"],
+    "stage_location": ["session_key", "driver_number", "recorded_at"],
+    "stage_intervals": ["session_key", "driver_number", "recorded_at"],
+    "stage_team_radio": ["session_key", "driver_number", "broadcast_time"],
+    "stage_overtakes": ["session_key", "overtake_time", "overtaking_driver_number",
+                        "overtaken_driver_number"],
+}
+
 # Columns declared required (never NULL), per model.
 NOT_NULL_COLUMNS: list[tuple[str, str]] = [
     ("stage_laps", "lap_id"), ("stage_laps", "session_key"),
@@ -209,11 +227,16 @@ def check_relationships(models: Mapping[str, DataFrame]) -> DataFrame:
     ])
 
 
-def model_check_counts(model: str, df: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+def model_check_counts(model: str, df: DataFrame, by: tuple[str, ...] = (),
+                       staged_here: bool = False) -> DataFrame:
     """Unique, not-null and accepted-value failures of one model in one pass.
 
     With ``by``, failures are counted for each value of these columns, which come first.
 
+    ``staged_here`` says that ``df`` computes its ids itself and does not read them from a
+    table. Rows then share an id exactly if they agree in the columns it is a hash of, and
+    are grouped by these: they take far fewer bytes to shuffle than random digits.
+
     With a unique column the rows are grouped by it once (map-side partial
     counts); each group carries its NULL and outside-the-set counts for the
     other declared columns, and one small global aggregate then yields every
@@ -228,10 +251,13 @@ def model_check_counts(model: str, df: DataFrame, by: tuple[str, ...] = ()) -> D
     rows = []
     if unique:
         key = unique[0]
-        groups = df.groupBy(*by, F.col(key).alias("__k")).agg(
+        hashed = HASHED_COLUMNS.get(model) if staged_here else None
+        groups = df.groupBy(*by, *[F.col(c).alias(f"__k_{c}") for c in hashed or [key]]).agg(
             F.count(F.lit(1)).alias("__n"), *partial)
+        # A hash is never NULL, even if the columns under it are.
+        has_value = F.lit(True) if hashed else F.col(f"__k_{key}").isNotNull()
         totals = groups.groupBy(*by).agg(
-            F.count_if(F.col("__k").isNotNull() & (F.col("__n") > 1)).alias(f"u_{key}"),
+            F.count_if(has_value & (F.col("__n") > 1)).alias(f"u_{key}"),
             *[F.sum(f"n_{c}").alias(f"n_{c}") for c in nulls],
             *[F.sum(f"a_{c}").alias(f"a_{c}") for c, _ in accepted])
     else:
@@ -274,13 +300,15 @@ def session_failures(models: Mapping[str, DataFrame]) -> DataFrame:
     return _union(found).where("failures > 0")
 
 
-def quality_report(models: Mapping[str, DataFrame]) -> DataFrame:
+def quality_report(models: Mapping[str, DataFrame], staged_here: bool = False) -> DataFrame:
     """Every declared check with its failure count; the run passes when all
-    counts are 0. Each model is evaluated once for its column checks."""
+    counts are 0. Each model is evaluated once for its column checks.
+
+    ``staged_here`` is explained at :func:`model_check_counts`."""
     declared_models = sorted({m for m, _ in UNIQUE_COLUMNS}
                              | {m for m, _ in NOT_NULL_COLUMNS}
                              | {m for m, _, _ in ACCEPTED_VALUES})
-    column_checks = _union([model_check_counts(m, models[m])
+    column_checks = _union([model_check_counts(m, models[m], staged_here=staged_here)
                             for m in declared_models if m in models])
     whole = _union([
         _named(check_lap_times_positive(models["stage_laps"]).agg(
