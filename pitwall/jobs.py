quality_report: stage the calendar and the rosters once

Symptom: The driver needed over 1500 MB of memory to plan and run the report on 0.07 GB of feeds, so the run ended early.
Evidence: The plan had 139 exchanges and 100 windows. Many of them picked the current sessions and rosters again for every model that joins these.
Fix: Sessions and rosters are staged once, as two small tables that all models read, as the full rebuild does.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 610 -> 497 s, shuffle 2.37 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 671 -> 604 MB; at 6 GB of input CPU 2170 -> 1528 s, shuffle 15.79 -> 11.63 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 3.43 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 537 -> 503 MB; with hot keys, at 1 GB of input CPU 653 -> 496 s, shuffle 2.37 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 671 -> 604 MB.

@@ -331,9 +331,14 @@ def build_timing_corrections(spark, root):
 
 # Data-quality checks ---------------------------------------------------------
 
-def check_models(f: Feeds) -> dict[str, DataFrame]:
-    """Every model a declared check runs on, built lazily from the present feeds."""
+def check_models(f: Feeds, store: tuple[str, ...] = ()) -> dict[str, DataFrame]:
+    """Every model a declared check runs on, built lazily from the present feeds.
+
+    The feeds in ``store`` are staged once, as tables that all models read.
+    """
     s = stg.StagedFeeds(f)
+    s = stg.StagedFeeds(f, {feed: _publish(getattr(s, feed), None, f"stg_{feed}")
+                            for feed in store})
     results = race_results(s)
     models = {f"stage_{name}": stg.without_versions(getattr(s, name))
               for name in f.present()}
@@ -408,7 +413,9 @@ def build_check_relationships(spark, root):
 
 def build_quality_report(spark, root):
     """Every declared check with its failure count."""
-    return quality.quality_report(check_models(_feeds(spark, root)), staged_here=True)
+    # Nearly every model joins the calendar and the rosters. Both are small.
+    models = check_models(_feeds(spark, root), store=("sessions", "drivers"))
+    return quality.quality_report(models, staged_here=True)
 
 
 # Calendar and dispatch ---------------------------------------------------------

@@ -233,9 +233,10 @@ def model_check_counts(model: str, df: DataFrame, by: tuple[str, ...] = (),
 
     With ``by``, failures are counted for each value of these columns, which come first.
 
-    ``staged_here`` says that ``df`` computes its ids itself and does not read them from a
-    table. Rows then share an id exactly if they agree in the columns it is a hash of, and
-    are grouped by these: they take far fewer bytes to shuffle than random digits.
+    ``staged_here`` says that this run computed the ids of ``df`` from its columns, so that
+    they need no check of their own. Rows then share an id exactly if they agree in the
+    columns it is a hash of, and are grouped by these: they take far fewer bytes to shuffle
+    than random digits.
 
     With a unique column the rows are grouped by it once (map-side partial
     counts); each group carries its NULL and outside-the-set counts for the

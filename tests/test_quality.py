@@ -1,4 +1,4 @@
-"""Repeated ids are counted by the columns under them wherever the ids are computed."""
+"""The quality report counts right and takes little work."""
 
 import datetime as dt
 
@@ -53,3 +53,16 @@ def test_report_shuffles_no_hashes_of_telemetry(spark, small):
     plan = jobs.build_quality_report(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(_key" in plan
     assert "hashpartitioning(telemetry_id" not in plan
+
+
+def test_report_stages_the_calendar_and_rosters_once(spark, small):
+    files = jobs.build_quality_report(spark, small).inputFiles()
+    assert any("raw_laps" in f for f in files)
+    assert not [f for f in files if "raw_sessions" in f or "raw_drivers" in f]
+
+
+def test_report_over_empty_feeds_has_every_check(spark, small, tmp_path):
+    for feed, raw in jobs.Feeds(spark, small).present().items():
+        raw.limit(0).write.parquet(str(tmp_path / f"raw_{feed}.parquet"))
+    report = jobs.build_quality_report(spark, str(tmp_path)).collect()
+    assert len(report) == 64 and {r.failures for r in report} == {0}
